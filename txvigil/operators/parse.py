@@ -49,13 +49,23 @@ def message_time(ts_date: Column) -> Column:
     return F.when(ts_date.rlike(r"^[0-9]{14}$"), F.try_to_timestamp(ts_date, F.lit("yyyyMMddHHmmss")))
 
 
-def parse_json_once(df: DataFrame, text_col: str, schema: T.DataType, options: dict, keep: tuple[str, ...]) -> DataFrame:
+def parse_json_once(
+    df: DataFrame,
+    text_col: str,
+    schema: T.DataType,
+    options: dict,
+    keep: tuple[str, ...],
+    require: Column | None = None,
+) -> DataFrame:
     """Parse a JSON column exactly once into a struct column ``j``.
 
     The parse runs inside a generator, which the optimizer does not inline
     into later projections, so reading many fields does not repeat it.
+    Rows failing ``require`` get a null ``j`` without being parsed.
     """
     parsed = F.from_json(F.col(text_col), schema, options)
+    if require is not None:
+        parsed = F.when(require, parsed)
     return df.select(*[F.col(c) for c in keep], F.inline_outer(F.array(F.struct(parsed.alias("j")))))
 
 
@@ -141,8 +151,10 @@ TELEMETRY_COLUMNS = ("device_pos", "metric", "deviceid", "timestamp", "value", "
 def telemetry_devices(batches: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """Parse telemetry payloads once into ``j`` (an array of device structs,
     null when the payload is not a JSON array of objects)."""
+    # A lone object would otherwise be read as a one-element array.
+    is_array = F.col(payload_col).rlike(r"^\s*\[")
     return parse_json_once(
-        batches, payload_col, TELEMETRY_TEXT_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}, keep
+        batches, payload_col, TELEMETRY_TEXT_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}, keep, is_array
     )
 
 

@@ -23,4 +23,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    # A single-file table: watch its folder and admit only the table's file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -18,9 +18,9 @@ from txvigil.operators.parse import SOURCE_ID
 DAY_LEN = 10
 
 
-def report_day(time_col: Column = F.col("time")) -> Column:
-    """The ``yyyy-MM-dd`` day of a report minute text."""
-    return F.substring(time_col, 1, DAY_LEN)
+def report_day(time_col: Column | None = None) -> Column:
+    """The ``yyyy-MM-dd`` day of a report minute text (column ``time`` by default)."""
+    return F.substring(F.col("time") if time_col is None else time_col, 1, DAY_LEN)
 
 
 def _count_if(cond: Column) -> Column:

@@ -25,7 +25,7 @@ BACKTEST_RULE_B = "resp_p > 0.95 AND succ_p > 0.9"
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    records = read_table(spark, folder, "metric_records")
+    records = read_table(spark, folder, "metric_records", spread_by=SOURCE_ID)
     live = reg.live_registry(read_table(spark, folder, "system_registry"))
     return records, live
 
@@ -87,7 +87,7 @@ def approx_latency_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_senders_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct sender keys per day, registered or not."""
     use_utc(spark)
-    parsed = parse_metrics(read_table(spark, folder, "metric_records")).where(~F.col("malformed"))
+    parsed = parse_metrics(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID)).where(~F.col("malformed"))
     once = parsed.select(*SOURCE_ID, "event_time", "host", "spv", "intf").dropDuplicates(list(SOURCE_ID))
     return an.approx_distinct_senders(once)
 
@@ -112,4 +112,4 @@ def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Redelivered and re-sent records per input topic partition."""
-    return an.redelivery_audit(read_table(spark, folder, "metric_records"))
+    return an.redelivery_audit(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID))

@@ -42,7 +42,7 @@ PARSED_COLUMNS = (
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "metric_records")
+    return read_table(spark, folder, "metric_records", spread_by=SOURCE_ID)
 
 
 def _live(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def telemetry_rows(batches: DataFrame) -> DataFrame:
 def explode_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per telemetry batch, device entry and metric."""
     use_utc(spark)
-    return telemetry_rows(read_table(spark, folder, "telemetry_batches")).select("batch_id", *TELEMETRY_COLUMNS)
+    return telemetry_rows(read_table(spark, folder, "telemetry_batches", spread_by=("batch_id",))).select("batch_id", *TELEMETRY_COLUMNS)
 
 
 def _keyed_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from txvigil.sources.tables import read_table
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "report_feed")
+    return read_table(spark, folder, "report_feed", spread_by=("source_ref",))
 
 
 def flatten_reports_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def feed_routing_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encoded_with_route(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    records = read_table(spark, folder, "metric_records")
+    records = read_table(spark, folder, "metric_records", spread_by=SOURCE_ID)
     live = reg.live_registry(read_table(spark, folder, "system_registry"))
     flat = mon.monitor_reports(records, live)
     nested = build_reports(flat, mon.DEFAULT_INSTITUTION, SOURCE_ID + ("route",))

@@ -146,4 +146,4 @@ def monitor_all_profiles(records: DataFrame, settings_lines: DataFrame) -> DataF
 def monitor_all_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor for every deployment profile with its own settings."""
     use_utc(spark)
-    return monitor_all_profiles(read_table(spark, folder, "metric_records"), read_table(spark, folder, "monitor_settings"))
+    return monitor_all_profiles(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID), read_table(spark, folder, "monitor_settings"))

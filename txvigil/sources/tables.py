@@ -9,10 +9,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread_by: tuple[str, ...] | None = None) -> DataFrame:
     """Read the named table of a landing folder (column pruning and filters
-    reach the Parquet scan)."""
-    return spark.read.parquet(table_path(folder, name))
+    reach the Parquet scan).
+
+    With ``spread_by``, a scan that yields fewer partitions than the cluster
+    has cores (a few large row groups) is hash-partitioned by those columns,
+    so the parsing stage uses every core and a later grouping by the same
+    columns needs no further exchange.  Scans of many files are left as they
+    are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread_by:
+        df = spread(df, spread_by)
+    return df
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than
+    the default parallelism."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

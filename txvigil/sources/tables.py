@@ -26,10 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_by: tuple[str
 
 
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when it has fewer partitions than
-    the default parallelism."""
+    """Hash-partition ``df`` by ``keys`` when it comes from fewer files than
+    the default parallelism.
+
+    Byte-range splits of a file with one large row group look parallel but
+    leave all rows in one task, so the file count is the signal.  A lake of
+    many files is left as it is, and the later grouping does its own
+    (narrower) shuffle.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if len(df.inputFiles()) >= target:
         return df
     return df.repartition(target, *keys)
 

@@ -43,8 +43,7 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="txvigil-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    return spark.conf.get(CHECKPOINT_DIR_KEY)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

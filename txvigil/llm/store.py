@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,3 +65,49 @@ def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) ->
                 start, total = i, 0
             total += size
         yield batch.slice(start)
+
+
+class HashFilter:
+    """A fixed-size bitmap of 64-bit hashes, small enough for every task.
+
+    A hash that was put in is always found; others are found by chance, the more
+    the fuller the bitmap is.  It only spares work that an exact step would
+    discard, so results do not depend on its size.
+    """
+
+    BITS = 27
+
+    def __init__(self, hashes: DataFrame, column: str):
+        place = F.col(column).bitwiseAND((1 << self.BITS) - 1)
+        pages = hashes.select(F.shiftright(place, 15).alias("page"), place.bitwiseAND((1 << 15) - 1).alias("bit"))
+        self.bits = np.zeros(1 << (self.BITS - 3), np.uint8)
+        for r in pages.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+            self.bits[r.page << 12 : (r.page + 1) << 12] = np.frombuffer(r.bits, np.uint8)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes & np.uint64((1 << self.BITS) - 1)
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, equal only for rows with the same id and text, and
+    ``_at``, the id to order by (a null id comes first)."""
+    return docs.withColumns({"_row": F.xxhash64("doc_id", "text"), "_at": F.coalesce("doc_id", F.lit(-(2**63)))})
+
+
+def join_marks(rows: DataFrame, marks: DataFrame, key: str) -> DataFrame:
+    """Left join of wide ``rows`` with ``marks`` on a 64-bit hash.
+
+    Only rows that may have marks are moved; the others are passed on where they
+    were read.  ``marks`` is read twice and has each key once.
+    """
+    maybe = HashFilter(marks, key)
+
+    @F.pandas_udf("boolean")
+    def marked(hashes: pd.Series) -> pd.Series:
+        return pd.Series(maybe(hashes.to_numpy().view(np.uint64)))
+
+    rows = rows.withColumn("_marked", marked(key))
+    others = rows.where(~F.col("_marked"))
+    moved = rows.where("_marked").join(marks.hint("shuffle_hash"), key, "left")
+    return moved.unionByName(others, allowMissingColumns=True).drop("_marked")

@@ -15,9 +15,12 @@ from pyspark.sql import types as T
 
 from txvigil.llm.bpe import encode_decode
 from txvigil.llm.language import fit_languages, identify_languages
+from txvigil.llm.lines import remove_repeated_lines
+from txvigil.llm.near_duplicates import near_duplicate_groups
 from txvigil.llm.packing import pack_documents
 from txvigil.llm.quality_model import fit_quality, quality_score
 from txvigil.llm.quality_rules import judge_quality
+from txvigil.llm.repeats import remove_repeats
 from txvigil.llm.sharding import balanced_shards
 from txvigil.llm.statistics import COUNTS, with_statistics
 from txvigil.llm.store import read_documents, stored
@@ -85,3 +88,18 @@ def encoding_job(spark: SparkSession, folder: str) -> DataFrame:
         "decoded_sha256": (T.StringType(), lambda ids, text: hashlib.sha256(text.encode()).hexdigest()),
     }
     return encode_decode(read_documents(spark, folder), tokenizer_path("word_bpe_49k.json"), outputs)
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return near_duplicate_groups(read_documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand earlier in the corpus."""
+    return remove_repeated_lines(read_documents(spark, folder)).select("doc_id", "n_lines", "n_removed", "kept_text")
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of earlier documents are gone."""
+    return remove_repeats(read_documents(spark, folder)).select("doc_id", "n_words", "n_removed", "kept_sha256")

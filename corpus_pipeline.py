@@ -31,7 +31,7 @@ def _with_kept_text(cleaned: DataFrame, columns: list[str]) -> DataFrame:
     """Put the cleaned text in place where something was removed, and leave out
     documents of which no word is left."""
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = cleaned.withColumn("text", text).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\\x20\\x09-\\x0D]"))
+    changed = cleaned.withColumn("text", text).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 

@@ -68,19 +68,24 @@ def _cells(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     for which, used in ((level, size > 0), (lower, (size > 0) & (lower < level))):
         rows = used[owner]
         own, value = owner[rows], shingles[rows]
-        depth = which[own]
-        for turn in range(CELLS):  # parts of one division first, then of the next
-            active = (turn >> np.minimum(depth, 5)) << np.minimum(depth, 5)
-            seed = mix(np.arange(CELLS, dtype=np.uint64) + _SEEDS[0])[active]
-            part = mix(value ^ seed) & ((np.uint64(1) << depth.astype(np.uint64)) - np.uint64(1))
-            inside = part == (turn - active).astype(np.uint64)
-            o = own[inside]
-            if not len(o):
+        for first in range(CELLS):  # small sets divide anew after each 2**level cells
+            rows = first % (1 << np.minimum(which, 5))[own] == 0
+            if not rows.any():
                 continue
-            head = np.flatnonzero(np.r_[True, o[1:] != o[:-1]])
-            total = np.add.reduceat(mix(value[inside] + _SEEDS[1]), head)
-            names.append(mix(total + mix(np.uint64(turn) + which[o[head]].astype(np.uint64) * np.uint64(64))))
-            owners.append(o[head])
+            own_now, value_now = (own, value) if first == 0 else (own[rows], value[rows])
+            depth = which[own_now]
+            part = mix(value_now ^ mix(_SEEDS[0] + np.uint64(first))) & ((np.uint64(1) << depth.astype(np.uint64)) - np.uint64(1))
+            inside = part < np.uint64(CELLS)
+            cell = own_now[inside] * CELLS + first + part[inside].astype(np.int64)
+            order = np.argsort(cell, kind="stable")
+            cell = cell[order]
+            if not len(cell):
+                continue
+            head = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+            total, cell = np.add.reduceat(mix(value_now[inside][order] + _SEEDS[1]), head), cell[head]
+            of = cell // CELLS
+            owners.append(of)
+            names.append(mix(total + mix((cell % CELLS + which[of] * 64).astype(np.uint64))))
     return np.concatenate(owners), np.concatenate(names)
 
 
@@ -189,13 +194,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = with_row_key(docs.select("doc_id", "text")).select("_at", "_row", "text")
     described = stored(docs.mapInArrow(_describe, "_at long, _row long, size long, key long, point binary, cells array<long>"), "shingle-points")
     classes = described.where("size > 0").groupBy("key").agg(F.min(F.struct("_at", "_row")).alias("head")).select("key", "head", "head._row")
-    members = described.join(classes.select("_row"), "_row", "left_semi").dropDuplicates(["key"]).select("key", "size", "point", F.explode("cells").alias("cell"))
-    shared = members.groupBy("cell").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("cell")
-    members = stored(members.join(shared, "cell"), "shingle-cells")
+    placed = described.select("key", F.explode("cells").alias("cell"))
+    shared = placed.groupBy("cell").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("cell")
+    members = stored(placed.where(HashFilter(shared, "cell").column("cell")).distinct().join(shared, "cell"), "shingle-cells")
+    met = HashFilter(members, "key").column("key")
+    points = stored(described.where(met).select("key", "size", "point").dropDuplicates(["key"]), "cell-points")
     unknown = members.withColumn("component", F.lit(-1).cast("long"))
 
     def possible(rows: DataFrame) -> DataFrame:
-        met = rows.select("cell", "key", "size", "component", "point").repartition("cell").sortWithinPartitions("cell", "size", "key")
+        met = rows.join(points, "key").select("cell", "key", "size", "component", "point").repartition("cell").sortWithinPartitions("cell", "size", "key")
         return stored(met.mapInPandas(_pairs, "a long, b long").distinct(), "possible-links")
 
     def verified(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txvigil.session import fresh_dir
@@ -88,6 +88,15 @@ class HashFilter:
         place = hashes & np.uint64((1 << self.BITS) - 1)
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
+    def column(self, name: str) -> Column:
+        """Whether the hash in column ``name`` may have been put in."""
+
+        @F.pandas_udf("boolean")
+        def found(hashes: pd.Series) -> pd.Series:
+            return pd.Series(self(hashes.to_numpy().view(np.uint64)))
+
+        return found(name)
+
 
 def with_row_key(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_row``, equal only for rows with the same id and text, and
@@ -101,13 +110,7 @@ def join_marks(rows: DataFrame, marks: DataFrame, key: str) -> DataFrame:
     Only rows that may have marks are moved; the others are passed on where they
     were read.  ``marks`` is read twice and has each key once.
     """
-    maybe = HashFilter(marks, key)
-
-    @F.pandas_udf("boolean")
-    def marked(hashes: pd.Series) -> pd.Series:
-        return pd.Series(maybe(hashes.to_numpy().view(np.uint64)))
-
-    rows = rows.withColumn("_marked", marked(key))
+    rows = rows.withColumn("_marked", HashFilter(marks, key).column(key))
     others = rows.where(~F.col("_marked"))
     moved = rows.where("_marked").join(marks.hint("shuffle_hash"), key, "left")
     return moved.unionByName(others, allowMissingColumns=True).drop("_marked")

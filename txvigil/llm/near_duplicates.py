@@ -65,6 +65,7 @@ def _cells(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     lower = np.maximum(np.floor(np.log2(np.maximum(size * SHARE / 100, 1) / 1.5)), 0).astype(np.int64)
     owner = np.repeat(np.arange(len(size)), size)
     owners, names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    divisions = mix(np.arange(CELLS, dtype=np.uint64) + _SEEDS[0])
     for which, used in ((level, size > 0), (lower, (size > 0) & (lower < level))):
         rows = used[owner]
         own, value = owner[rows], shingles[rows]
@@ -74,7 +75,7 @@ def _cells(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
                 continue
             own_now, value_now = (own, value) if first == 0 else (own[rows], value[rows])
             depth = which[own_now]
-            part = mix(value_now ^ mix(_SEEDS[0] + np.uint64(first))) & ((np.uint64(1) << depth.astype(np.uint64)) - np.uint64(1))
+            part = mix(value_now ^ divisions[first]) & ((np.uint64(1) << depth.astype(np.uint64)) - np.uint64(1))
             inside = part < np.uint64(CELLS)
             cell = own_now[inside] * CELLS + first + part[inside].astype(np.int64)
             order = np.argsort(cell, kind="stable")

@@ -42,9 +42,11 @@ def shared_symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     name, owner = texts.word_hashes, texts.text_of_word
     start = np.arange(len(name))
     end = start + 1
+    if not len(name):
+        return name, start, end
     found = []
     for level in range(ROUNDS):
-        head = np.flatnonzero(np.r_[True, (name[1:] != name[:-1]) | (owner[1:] != owner[:-1])]) if len(name) else start
+        head = np.flatnonzero(np.r_[True, (name[1:] != name[:-1]) | (owner[1:] != owner[:-1])])
         last = np.r_[head[1:], len(name)] - 1
         name = np.where(last > head, mix(name[head] ^ _RUN), name[head])
         start, end, owner = start[head], end[last], owner[head]

@@ -32,6 +32,10 @@ class InvalidRule(ValueError):
     """A health rule that is not a boolean expression over the measures."""
 
 
+# Subqueries, and functions whose result changes from run to run.
+UNSTEADY = re.compile(r"\(\s*select\b|\b(rand|randn|random|uuid|shuffle|monotonically_increasing_id|spark_partition_id|now|current_timestamp)\s*\(", re.IGNORECASE)
+
+
 def normalize_rule(rule: str) -> str:
     """Rewrite ``&&`` and ``||`` as ``AND`` and ``OR``."""
     out = re.sub(r"&&", " AND ", rule)
@@ -47,12 +51,16 @@ def rule_problem(spark: SparkSession, rule: str | None) -> str | None:
     hint = ""
     if "&&" in rule or "||" in rule:
         hint = " (write AND / OR instead of && / ||)"
+    if found := UNSTEADY.search(rule):
+        return f"not a rule over one message: {found[0].strip()}"
     probe = spark.createDataFrame([], MEASURE_SCHEMA)
     try:
         dtype = probe.select(F.expr(rule).alias("r")).schema["r"].dataType
+        if isinstance(dtype, T.BooleanType):
+            probe.where(rule).schema  # a filter takes no aggregate and no window function
     except Exception as exc:
         first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return f"not a valid expression over the measures: {first[:300]}{hint}"
+        return f"not a valid expression over the measures: {first}{hint}"
     if not isinstance(dtype, T.BooleanType):
         return f"rule yields {dtype.simpleString()}, not boolean{hint}"
     return None

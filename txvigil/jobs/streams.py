@@ -48,18 +48,18 @@ def dedup_report_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _report_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _report_stream(spark: SparkSession, folder: str, once_each: bool = True) -> DataFrame:
     use_utc(spark)
     check_rule(spark, SHIPPED_RULE)
     live = reg.live_registry(read_table(spark, folder, "system_registry"))
     records = stream_table(spark, folder, "metric_records")
-    return flat_report_stream(records, live, SHIPPED_RULE, mon.DEFAULT_INSTITUTION, "1 hour")
+    return flat_report_stream(records, live, SHIPPED_RULE, mon.DEFAULT_INSTITUTION, once_each)
 
 
 def latest_status_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current-status table per system maintained from the report stream."""
     root = fresh_dir(spark, "latest_status")
-    st.status_upsert(_report_stream(spark, folder), f"{root}/table", f"{root}/checkpoint")
+    st.status_upsert(_report_stream(spark, folder, once_each=False), f"{root}/table", f"{root}/checkpoint")
     current = st.latest_version(spark, f"{root}/table")
     return current.select(*st.STATUS_COLUMNS)
 

@@ -85,8 +85,14 @@ def parse_metrics(records: DataFrame, value_col: str = "value", keep: tuple[str,
     an array, cut-off text) has ``malformed`` true and null fields.  Field
     names are case-sensitive and unknown fields are ignored.
     """
-    parsed = parse_json_once(records, value_col, METRIC_TEXT_SCHEMA, JSON_OPTIONS, keep)
-    malformed = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
+    # The parser stops after the first value.  Inside an object that goes on, text
+    # after the value makes the whole malformed.
+    wrapped = records.withColumn("_whole", F.concat(F.lit('{"r":'), F.col(value_col), F.lit(',"end":1}')))
+    schema = T.StructType([T.StructField("r", METRIC_TEXT_SCHEMA), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
+    parsed = parse_json_once(wrapped, "_whole", schema, JSON_OPTIONS, keep)
+    single = F.col(f"j.{CORRUPT}").isNull() & (F.col("j.end") == 1)
+    parsed = parsed.withColumn("j", F.when(single, F.col("j.r")))
+    malformed = F.col("j").isNull()
     measure_cols, bad_flags = [], []
     for m in MEASURES:
         value, bad = lenient_double(F.col(f"j.{m}"))

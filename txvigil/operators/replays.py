@@ -29,8 +29,7 @@ def drop_replays(feed: DataFrame, ref_col: str = "source_ref") -> DataFrame:
     return kept.select(ref_col, *[F.col(f"k.{c}").alias(c) for c in (*OUT_ID, "broker_ts", "value")], "n_copies")
 
 
-def dedup_stream(feed: DataFrame, tolerance: str = "10 minutes", ref_col: str = "source_ref") -> DataFrame:
-    """Streaming replay removal: drop copies of a ``source_ref`` whose broker
-    time is within ``tolerance`` of a kept one.  State expires with the
-    watermark, so it stays bounded; a copy later than the tolerance may pass."""
-    return feed.withWatermark("broker_ts", tolerance).dropDuplicatesWithinWatermark([ref_col])
+def dedup_stream(feed: DataFrame, ref_col: str = "source_ref") -> DataFrame:
+    """Streaming replay removal: the first copy of each ``source_ref`` to arrive
+    is kept, however late.  The references seen stay in the state store."""
+    return feed.dropDuplicates([ref_col])

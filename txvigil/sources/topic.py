@@ -47,11 +47,21 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, *
     return kafka_records(reader.load())
 
 
-def distinct_in_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
+def distinct_in_stream(records: DataFrame) -> DataFrame:
     """Keep the first copy of each source identity in a stream.
 
-    Copies of one record are identical, including their broker time, so the
-    watermark on broker time bounds the state; copies landing within
-    ``delay`` of each other are dropped.
+    A landed dump can hold a record twice.  No watermark applies, so a record is
+    never dropped for lateness; the identities seen are kept on disk, in RocksDB,
+    and grow with the input.  A Kafka source needs no such step: its checkpointed
+    offsets deliver each record once.
     """
-    return records.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(list(SOURCE_ID))
+    keep_state_on_disk(records.sparkSession)
+    return records.dropDuplicates(list(SOURCE_ID))
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store for streaming queries started from now on."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )

@@ -7,8 +7,7 @@ overwrite, so a batch replayed after a failure replaces its own output and
 the outputs are exactly once together with the checkpointed offsets.
 
 Late and repeated messages of one system and minute are reported like any
-other; the only watermark is on broker time and serves to forget the
-identities of records already seen.
+other: no watermark applies.
 """
 
 from __future__ import annotations
@@ -32,18 +31,26 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def run_available(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str | None = None) -> None:
-    """Process everything available now through ``fn`` and stop; a restart
-    with the same checkpoint resumes after the last committed batch."""
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run_available(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str | None = None, every: str | None = None) -> None:
+    """Process the stream through ``fn``; a restart with the same checkpoint
+    resumes after the last committed batch.
+
+    Without ``every`` it stops when the available input is done.  With a
+    processing time such as ``5 seconds`` it starts a batch that often and runs
+    until it is stopped.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
 
 
-def flat_report_stream(records: DataFrame, live: DataFrame, rule: str, institution: str, dedup_delay: str) -> DataFrame:
-    """Flat reports of a record stream (stateless after identity dedup)."""
-    once = distinct_in_stream(records, dedup_delay)
+def flat_report_stream(records: DataFrame, live: DataFrame, rule: str, institution: str, once_each: bool = True) -> DataFrame:
+    """Flat reports of a record stream.  With ``once_each``, a record that landed
+    twice is reported once; a consumer that copies cannot change needs no such
+    state."""
+    once = distinct_in_stream(records) if once_each else records
     reported = mon.classify(once, live, SOURCE_ID + ("broker_ts",)).where(F.col("outcome") == mon.REPORTED)
     return mon.flat_reports(reported, rule, institution, SOURCE_ID + ("broker_ts", "event_time"))
 
@@ -57,9 +64,15 @@ def monitor_stream(
     rule: str = SHIPPED_RULE,
     institution: str = mon.DEFAULT_INSTITUTION,
     bootstrap_servers: str | None = None,
-    dedup_delay: str = "1 hour",
+    landed: bool = True,
+    name: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Run the monitor over a record stream until the available input is done.
+    """Run the monitor over a record stream, until the available input is done or,
+    with ``every``, as a standing query (see :func:`run_available`).
+
+    ``landed`` says that a record may arrive twice, as in a landed dump; a Kafka
+    source delivers each once and needs no state for it.
 
     Outputs under ``out_root``: ``reports`` (flat, with route and zero flag),
     ``rejects`` (raw text and reason), ``warnings`` (zero-indicator reports
@@ -67,7 +80,7 @@ def monitor_stream(
     Kafka broker is given).  The rule is checked before the stream starts.
     """
     check_rule(spark, rule)
-    once = distinct_in_stream(records, dedup_delay)
+    once = distinct_in_stream(records) if landed else records
 
     def process(batch: DataFrame, batch_id: int) -> None:
         assessed = mon.assessed_records(batch, live, rule, institution, extra=("broker_ts",)).persist()
@@ -89,7 +102,7 @@ def monitor_stream(
             topics.publish_folder(records_out, batch_dir(f"{out_root}/topics", batch_id))
         assessed.unpersist()
 
-    run_available(once, process, checkpoint)
+    run_available(once, process, checkpoint, name, every)
 
 
 def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
@@ -97,10 +110,10 @@ def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     return spark.read.option("basePath", f"{out_root}/{name}").parquet(f"{out_root}/{name}/batch_id=*").drop("batch_id")
 
 
-def read_topic_stream(records: DataFrame, out: str, checkpoint: str, dedup_delay: str = "1 hour") -> None:
+def read_topic_stream(records: DataFrame, out: str, checkpoint: str) -> None:
     """Land the input topic's records once each, with their identity, into a
     Parquet folder through Spark's exactly-once file sink."""
-    once = distinct_in_stream(records, dedup_delay).select(*SOURCE_ID, "broker_ts", "value")
+    once = distinct_in_stream(records).select(*SOURCE_ID, "broker_ts", "value")
     (
         once.writeStream.format("parquet")
         .option("path", out)

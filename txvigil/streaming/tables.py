@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from txvigil.operators.parse import SOURCE_ID
 from txvigil.operators.replays import dedup_stream
 from txvigil.sinks.tables import path_exists
+from txvigil.sources.topic import keep_state_on_disk
 from txvigil.streaming.monitor import batch_dir, run_available
 
 STATUS_COLUMNS = ("system_code", "time", "healthy_biz", "RV", "RS", "RD", "RR", *SOURCE_ID)
 
 
-def dedup_report_stream(feed: DataFrame, out: str, checkpoint: str, tolerance: str = "10 minutes") -> None:
-    """Land report records without replays (copies within ``tolerance`` of a
-    kept one by broker time) through the exactly-once file sink."""
+def dedup_report_stream(feed: DataFrame, out: str, checkpoint: str) -> None:
+    """Land report records without replays through the exactly-once file sink."""
+    keep_state_on_disk(feed.sparkSession)
     (
-        dedup_stream(feed, tolerance)
+        dedup_stream(feed)
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)

@@ -55,7 +55,7 @@ def balanced_shards(docs: DataFrame, link: str, order: list[str], shards: int =
         settled = accepted if settled is None else settled.unionByName(accepted)
         if turn + 1 < rounds:
             waiting = stored(waiting.join(accepted.select("_block"), "_block", "left_anti"), "shard-labels")
-    placed = marked.join(settled.select("_block", "shard"), "_block", "left")
+    placed = stored(marked.join(settled.select("_block", "shard"), "_block", "left"), "shard-members")
     gaps, dealt = [], 0
     for s, n in enumerate(filled):
         dealt += quota + (s < total % shards) - n
@@ -64,4 +64,5 @@ def balanced_shards(docs: DataFrame, link: str, order: list[str], shards: int =
     rest = ranked(rest, [], ["_near", *order], "_turn", together=["_near"], buckets=256)
     rest = rest.withColumn("shard", F.size(F.filter(F.array(*gaps), lambda end: end <= F.col("_turn"))))
     columns = [*docs.columns, "shard"]
-    return ranked(placed.where("shard is not null").select(columns).unionByName(rest.select(columns)), ["shard"], order, "slot")
+    whole = stored(placed.where("shard is not null").select(columns).unionByName(rest.select(columns)), "shard-members")
+    return ranked(whole, ["shard"], order, "slot")

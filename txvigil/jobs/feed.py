@@ -82,9 +82,9 @@ def feed_routing_audit(kept: DataFrame, live: DataFrame) -> DataFrame:
     topics_by_code = live.groupBy("system_code").agg(F.collect_set("topic").alias("code_topics"))
     parsed = parse_report_values(kept, ("source_ref", "out_topic"))
     with_fields = parsed.select(
-        "source_ref", "out_topic", "is_report", F.col("j.topic").alias("topic_field"), F.col("j.system_code").alias("system_code")
+        "source_ref", "out_topic", "is_report", F.col("report.topic").alias("topic_field"), F.col("report.system_code").alias("system_code")
     )
-    joined = with_fields.join(F.broadcast(topics_by_code), "system_code", "left")
+    joined = with_fields.join(topics_by_code, "system_code", "left")
     issue = (
         F.when(~F.col("is_report"), F.lit("bad_value"))
         .when(~F.col("topic_field").eqNullSafe(F.col("out_topic")), F.lit("topic_field_mismatch"))

@@ -69,6 +69,22 @@ def parse_json_once(
     return df.select(*[F.col(c) for c in keep], F.inline_outer(F.array(F.struct(parsed.alias("j")))))
 
 
+def parse_single_value(
+    df: DataFrame, text_col: str, schema: T.DataType, keep: tuple[str, ...], require: Column | None = None
+) -> DataFrame:
+    """Like ``parse_json_once``, with a null ``j`` unless the whole text is one
+    JSON value that fits ``schema``.
+
+    The parser stops after the first value.  Inside an object that goes on, text
+    after the value makes the whole malformed.
+    """
+    wrapped = df.withColumn("_whole", F.concat(F.lit('{"r":'), F.col(text_col), F.lit(',"end":1}')))
+    whole = T.StructType([T.StructField("r", schema), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
+    parsed = parse_json_once(wrapped, "_whole", whole, JSON_OPTIONS, keep, require)
+    single = F.col(f"j.{CORRUPT}").isNull() & (F.col("j.end") == 1)
+    return parsed.withColumn("j", F.when(single, F.col("j.r")))
+
+
 def _any(flags: list[Column]) -> Column:
     out = flags[0]
     for f in flags[1:]:
@@ -85,13 +101,7 @@ def parse_metrics(records: DataFrame, value_col: str = "value", keep: tuple[str,
     an array, cut-off text) has ``malformed`` true and null fields.  Field
     names are case-sensitive and unknown fields are ignored.
     """
-    # The parser stops after the first value.  Inside an object that goes on, text
-    # after the value makes the whole malformed.
-    wrapped = records.withColumn("_whole", F.concat(F.lit('{"r":'), F.col(value_col), F.lit(',"end":1}')))
-    schema = T.StructType([T.StructField("r", METRIC_TEXT_SCHEMA), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
-    parsed = parse_json_once(wrapped, "_whole", schema, JSON_OPTIONS, keep)
-    single = F.col(f"j.{CORRUPT}").isNull() & (F.col("j.end") == 1)
-    parsed = parsed.withColumn("j", F.when(single, F.col("j.r")))
+    parsed = parse_single_value(records, value_col, METRIC_TEXT_SCHEMA, keep)
     malformed = F.col("j").isNull()
     measure_cols, bad_flags = [], []
     for m in MEASURES:
@@ -99,7 +109,9 @@ def parse_metrics(records: DataFrame, value_col: str = "value", keep: tuple[str,
         measure_cols.append(F.when(~malformed, value).alias(m))
         bad_flags.append(bad)
     bad_measure = F.when(malformed, F.lit(False)).otherwise(F.coalesce(_any(bad_flags), F.lit(False)))
-    ts_date = F.when(~malformed, F.col("j.tsDate"))
+    # A number with a fraction or exponent reads as 2.0260302010203E13.
+    digits = F.when(F.col("j.tsDate").rlike(r"^[0-9]\.[0-9]+E13$"), F.col("j.tsDate").try_cast("decimal(14,0)").cast("string"))
+    ts_date = F.when(~malformed, F.coalesce(digits, F.col("j.tsDate")))
     return parsed.select(
         *[F.col(c) for c in keep],
         ts_date.alias("ts_date"),
@@ -146,7 +158,7 @@ TELEMETRY_TEXT_SCHEMA = T.ArrayType(
         [
             T.StructField("deviceCode", T.StringType()),
             T.StructField("subDeviceId", T.StringType()),
-            T.StructField("properties", T.MapType(T.StringType(), READING_TEXT_SCHEMA)),
+            T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
         ]
     )
 )
@@ -156,12 +168,11 @@ TELEMETRY_COLUMNS = ("device_pos", "metric", "deviceid", "timestamp", "value", "
 
 def telemetry_devices(batches: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """Parse telemetry payloads once into ``j`` (an array of device structs,
-    null when the payload is not a JSON array of objects)."""
+    null when the payload is not a JSON array of objects).  Readings stay text,
+    so that a bad one does not spoil the others of its device."""
     # A lone object would otherwise be read as a one-element array.
     is_array = F.col(payload_col).rlike(r"^\s*\[")
-    return parse_json_once(
-        batches, payload_col, TELEMETRY_TEXT_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}, keep, is_array
-    )
+    return parse_single_value(batches, payload_col, TELEMETRY_TEXT_SCHEMA, keep, is_array)
 
 
 def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
@@ -171,7 +182,7 @@ def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) ->
     and non-empty (null without a device code); ``timestamp`` is epoch
     milliseconds (number or numeric text) divided by 1000 and truncated; a
     missing value reads as 0.0 and non-numeric text as null; type and error
-    are copied.
+    are copied.  A reading that is no object counts as one without fields.
     """
     per_device = parsed.select(*[F.col(c) for c in keep], F.posexplode("j").alias("device_pos", "d"))
     per_metric = per_device.select(
@@ -179,8 +190,10 @@ def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) ->
         F.col("device_pos"),
         F.col("d.deviceCode").alias("device_code"),
         F.col("d.subDeviceId").alias("sub_device"),
-        F.explode(F.col("d.properties")).alias("metric", "r"),
+        F.explode(F.col("d.properties")).alias("metric", "reading"),
     )
+    fields = (*keep, "device_pos", "device_code", "sub_device", "metric")
+    per_metric = parse_json_once(per_metric, "reading", READING_TEXT_SCHEMA, {"mode": "PERMISSIVE"}, fields)
     sub = F.col("sub_device")
     deviceid = F.when(
         F.col("device_code").isNotNull(),
@@ -188,9 +201,9 @@ def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) ->
             F.col("device_code")
         ),
     )
-    value_text = F.col("r.value")
+    value_text = F.col("j.value")
     value = F.when(value_text.isNull(), F.lit(0.0)).otherwise(lenient_double(value_text)[0])
-    time_text = F.col("r.time")
+    time_text = F.col("j.time")
     millis = F.coalesce(
         F.when(F.trim(time_text).rlike(r"^[+-]?[0-9]+$"), F.trim(time_text).try_cast("bigint")),
         lenient_double(time_text)[0].try_cast("bigint"),
@@ -202,8 +215,8 @@ def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) ->
         deviceid.alias("deviceid"),
         _div_toward_zero(millis, 1000).alias("timestamp"),
         value.alias("value"),
-        F.col("r.type").alias("type"),
-        F.col("r.error").alias("error"),
+        F.col("j.type").alias("type"),
+        F.col("j.error").alias("error"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txvigil.functions.numbers import lenient_double
-from txvigil.operators.parse import parse_json_once
+from txvigil.operators.parse import parse_json_once, parse_single_value
 
 REPORT_FIELDS = ("topic", "time", "institution", "system_code", "healthy_biz", "healthy_sys", "status", "faults")
 ARCHIVE_FIELDS = (
@@ -116,12 +116,9 @@ def flat_report_columns(prefix: str = "") -> list[Column]:
 
 REPORT_TEXT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("topic", "time", "institution", "system_code", "healthy_biz", "healthy_sys")]
-    + [
-        T.StructField("status", T.StructType([T.StructField(c, T.StringType()) for c in ("RV", "RS", "RD", "RR")])),
-        T.StructField("faults", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
+    + [T.StructField(c, T.StringType()) for c in ("status", "faults")]
 )
+STATUS_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("RV", "RS", "RD", "RR")])
 
 
 def _integral(text: Column) -> Column:
@@ -131,10 +128,9 @@ def _integral(text: Column) -> Column:
 
 def parse_report_values(feed: DataFrame, keep: tuple[str, ...], value_col: str = "value") -> DataFrame:
     """Parse published report JSON; adds ``is_report`` (the value is one JSON
-    object) and the report fields as text in ``j``."""
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "columnNameOfCorruptRecord": "_corrupt_record"}
-    parsed = parse_json_once(feed, value_col, REPORT_TEXT_SCHEMA, options, keep)
-    return parsed.withColumn("is_report", F.col("j").isNotNull() & F.col("j._corrupt_record").isNull())
+    object) and the report fields as text in ``report``."""
+    parsed = parse_single_value(feed, value_col, REPORT_TEXT_SCHEMA, keep)
+    return parsed.select(*keep, F.col("j").alias("report"), F.col("j").isNotNull().alias("is_report"))
 
 
 def flatten_reports(feed: DataFrame, keep: tuple[str, ...], value_col: str = "value") -> DataFrame:
@@ -143,15 +139,17 @@ def flatten_reports(feed: DataFrame, keep: tuple[str, ...], value_col: str = "va
     Text fields are copied (null if absent); indicators come from ``status``
     and are null when absent, not numeric or outside the column type;
     ``faults`` is re-encoded as compact JSON text.  Records whose value is not
-    a JSON object give no row; ``topic`` is not kept.
+    a JSON object give no row; ``topic`` is not kept.  A ``status`` that is no
+    object leaves the other fields as they are.
     """
     parsed = parse_report_values(feed, keep, value_col).where(F.col("is_report"))
+    parsed = parse_json_once(parsed.withColumn("status", F.col("report.status")), "status", STATUS_TEXT_SCHEMA, {"mode": "PERMISSIVE"}, (*keep, "report"))
     return parsed.select(
         *[F.col(c) for c in keep],
-        *[F.col(f"j.{c}").alias(c) for c in ("time", "institution", "system_code", "healthy_biz", "healthy_sys")],
-        _integral(F.col("j.status.RV")).alias("RV"),
-        lenient_double(F.col("j.status.RS"))[0].alias("RS"),
-        _integral(F.col("j.status.RD")).alias("RD"),
-        lenient_double(F.col("j.status.RR"))[0].alias("RR"),
-        F.col("j.faults").alias("faults"),
+        *[F.col(f"report.{c}").alias(c) for c in ("time", "institution", "system_code", "healthy_biz", "healthy_sys")],
+        _integral(F.col("j.RV")).alias("RV"),
+        lenient_double(F.col("j.RS"))[0].alias("RS"),
+        _integral(F.col("j.RD")).alias("RD"),
+        lenient_double(F.col("j.RR"))[0].alias("RR"),
+        F.col("report.faults").alias("faults"),
     )

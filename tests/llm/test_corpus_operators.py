@@ -227,3 +227,20 @@ def test_stages_bear_odd_rows(spark, rows):
 def test_removed_digest_matches_text(spark, texts):
     row = remove_repeats(spark.createDataFrame(texts[:5], SCHEMA)).first()
     assert row.kept_sha256 == hashlib.sha256(row.kept_text.encode()).hexdigest()
+
+
+def test_wrong_labels_do_not_cost_documents_of_known_languages(spark):
+    """Made-up sentences; one label in ten names the other language."""
+    from txvigil.llm.language import fit_languages, identify_languages
+
+    words = {"en": "the house with this thing where they think", "de": "das haus mit einer sache und nicht auch schon"}
+    rows = []
+    for n in range(400):
+        lang, other = ("en", "de") if n % 2 else ("de", "en")
+        own = words[lang].split()
+        text = " ".join(own[(n * k + k * k) % len(own)] for k in range(1, 30))
+        rows.append((text + f" {n}", other if n % 20 < 2 else lang, lang))
+    docs = spark.createDataFrame(rows, "text string, lang string, truth string")
+    found = identify_languages(docs, fit_languages(docs, steps=300)).toPandas()
+    assert found["lang_accepted"].mean() >= 0.98
+    assert (found["lang_pred"] == found["truth"]).mean() >= 0.98

@@ -114,15 +114,16 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(rows["lang"], pa.string()), pa.array(rows["buckets"], pa.list_(pa.int32())), pa.array(rows["counts"], pa.list_(pa.float32()))], list(rows))
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 1000, size: int = 16, steps: int = 1500, rate: float = 30.0, precision: float = 0.99, seed: int = 7) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 1000, size: int = 16, steps: int = 1500, rate: float = 30.0, lost: float = 0.002, seed: int = 7) -> LanguageModel:
     """Train on about ``per_language`` texts of each value of ``lang``.
 
     ``labelled`` has ``text`` and ``lang``; rows with a null in either are left
     out.  The texts are chosen by a hash of their content, so any order of rows
     gives the same model.  A fifth of the examples is kept apart: it sets the
-    sharpness of the probabilities and the least probability at which at least
-    ``precision`` of the accepted predictions are right, which is never below
-    1.5 times chance, so that a text in no learned language is rejected.
+    sharpness of the probabilities and the least probability that is accepted.
+    Rejection may cost the share ``lost`` of the right predictions, however many
+    labels are wrong.  The least probability is never below 1.5 times chance, so
+    that a text in no learned language is rejected.
     Without labelled rows every text is ``und``.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
@@ -170,10 +171,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, size: int = 16,
     sharpness = min(loss, key=loss.get)
     chance = softmax(raw * sharpness)
     top, right = chance.max(axis=1), chance.argmax(axis=1) == truth
-    rank = np.argsort(-top)
-    exact = np.cumsum(right[rank]) / np.arange(1, len(rank) + 1) >= precision
-    least = top[rank][np.flatnonzero(exact)[-1]] if exact.any() else 1.0
-    least = 0.0 if exact[-1] else float(least)
+    least = float(np.quantile(top[right], lost)) if right.any() else 0.0
     return LanguageModel(languages, scores, bias, float(sharpness), max(least, min(0.9, 1.5 / len(languages))))
 
 

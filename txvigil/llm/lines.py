@@ -23,6 +23,8 @@ from txvigil.llm.store import HashFilter, join_marks, stored, text_batches, with
 from txvigil.llm.text import Texts, mix, span_hashes
 
 LEAST_WORDS = 10  # shorter lines go only if they are equal: one word is much of them
+HALVES = ["half_0", "half_1", "half_2", "half_3"]
+COMMON = 1000  # lines that make up more than one in so many are looked up without a shuffle
 _SIDE = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -37,14 +39,14 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return owner[filled], number[filled], first[filled], last[filled]
 
 
-def _halves(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def _halves(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
     """Hashes of the first and last half of each line, for both lengths that a
-    near line may count as half: four columns, some of them equal."""
+    near line may count as half: four for each line, some of them equal."""
     n = last - first
     out = []
     for half in (n // 2, (n - 1) // 2):
         out += [span_hashes(words, first, first + half), mix(span_hashes(words, last - half, last) + _SIDE)]
-    return np.stack(out, axis=1)
+    return out
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,10 +55,9 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, number, first, last = _lines(texts)
         line = span_hashes(texts.word_hashes, first, last)
         long = last - first >= LEAST_WORDS
-        halves = pa.FixedSizeListArray.from_arrays(pa.array(_halves(texts.word_hashes, first, last).ravel().view(np.int64)), 4).cast(pa.list_(pa.int64()))
-        halves = pa.compute.if_else(pa.array(long), halves, pa.scalar(None, halves.type))
+        halves = [pa.array(half.view(np.int64), mask=~long) for half in _halves(texts.word_hashes, first, last)]
         at = pa.array(owner)
-        yield pa.RecordBatch.from_arrays([batch.column("_at").take(at), batch.column("_row").take(at), pa.array(number.astype(np.int32)), pa.array(line.view(np.int64)), halves], names=["_at", "_row", "number", "line", "halves"])
+        yield pa.RecordBatch.from_arrays([batch.column("_at").take(at), batch.column("_row").take(at), pa.array(number.astype(np.int32)), pa.array(line.view(np.int64)), *halves], names=["_at", "_row", "number", "line", *HALVES])
 
 
 def near(a: list[int], b: list[int]) -> bool:
@@ -67,7 +68,8 @@ def near(a: list[int], b: list[int]) -> bool:
     return list(a[same + (len(a) >= len(b)) :]) == list(b[same + (len(b) >= len(a)) :])
 
 
-def _variants(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _variants(frames: Iterator[pd.DataFrame], wanted: HashFilter | None = None) -> Iterator[pd.DataFrame]:
+    """The keys of every line's variants, or the ``wanted`` ones among them."""
     for frame in frames:
         keys, lines = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for line, words in zip(frame["line"], frame["words"], strict=True):
@@ -77,34 +79,41 @@ def _variants(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             after = span_hashes(words, gap, np.full(n + 1, n))
             whole = mix(before + mix(after + _SIDE))
             cut = mix(before[:-1] + mix(after[1:] + _SIDE))
-            keys.append(np.concatenate([whole, cut]).view(np.int64))
-            lines.append(np.full(2 * n + 1, line))
+            key = np.concatenate([whole, cut])
+            key = key if wanted is None else key[wanted(key)]
+            keys.append(key.view(np.int64))
+            lines.append(np.full(len(key), line))
         yield pd.DataFrame({"key": np.concatenate(keys), "line": np.concatenate(lines)})
 
 
+def _shared(lines: DataFrame, name: str) -> DataFrame:
+    """The values of column ``name`` that two different lines have."""
+    return lines.groupBy(name).agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select(name)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``_row`` and ``gone``: the numbers of its lines that have an equal or near
     line earlier, by id and then by line."""
     docs = docs.select("_row", "_at", "text")
-    lines = stored(docs.mapInArrow(_read_lines, "_at long, _row long, number int, line long, halves array<long>"), "text-lines")
-    first = lines.groupBy("line").agg(F.min(F.struct("_at", "number")).alias("first"), F.count(F.lit(1)).alias("n"))
-    halves = lines.where("halves is not null").select("line", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    likely = HashFilter(halves.join(shared.select("half"), "half", "left_semi"), "line")
+    columns = ", ".join(f"{half} long" for half in HALVES)
+    lines = stored(docs.mapInArrow(_read_lines, f"_at long, _row long, number int, line long, {columns}"), "text-lines")
+    first = stored(lines.groupBy("line").agg(F.min(F.struct("_at", "number")).alias("first"), F.count(F.lit(1)).alias("n")), "first-lines")
+    likely = HashFilter(_shared(lines.where("half_0 is not null").select("line", F.explode(F.array_distinct(F.array(*HALVES))).alias("half")), "half"), "half")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             texts = Texts.of(batch.column("text"))
             _, _, start, end = _lines(texts)
+            wanted = np.logical_or.reduce([likely(half) for half in _halves(texts.word_hashes, start, end)]) & (end - start >= LEAST_WORDS)
+            start, end = start[wanted], end[wanted]
             line, at = np.unique(span_hashes(texts.word_hashes, start, end), return_index=True)
-            wanted = likely(line) & (end[at] - start[at] >= LEAST_WORDS)
-            own = [texts.word_hashes[a:b].view(np.int64) for a, b in zip(start[at[wanted]], end[at[wanted]], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(line[wanted].view(np.int64)), pa.array(own, pa.list_(pa.int64()))], names=["line", "words"])
+            own = [texts.word_hashes[a:b].view(np.int64) for a, b in zip(start[at], end[at], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.array(own, pa.list_(pa.int64()))], names=["line", "words"])
 
     candidates = stored(docs.mapInArrow(words, "line long, words array<long>").groupBy("line").agg(F.first("words").alias("words")), "near-lines")
-    keys = candidates.mapInPandas(_variants, "key long, line long")
-    met = keys.join(keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key"), "key")
-    placed = stored(met.join(first, "line").select("key", "line", "first"), "line-variants")
+    met = HashFilter(_shared(candidates.mapInPandas(_variants, "key long, line long"), "key"), "key")
+    keys = candidates.mapInPandas(lambda frames: _variants(frames, met), "key long, line long")
+    placed = stored(keys.join(first, "line").select("key", "line", "first"), "line-variants")
     earliest = placed.groupBy("key").agg(F.min(F.struct("first", "line")).alias("head"))
     pairs = placed.join(earliest, "key").where("head.first < first").select("line", F.col("head.line").alias("head")).distinct()
     texts = pairs.join(candidates, "line").join(candidates.select(F.col("line").alias("head"), F.col("words").alias("head_words")), "head")
@@ -114,9 +123,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return pd.Series([near(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     late = texts.where(verified("words", "head_words")).select("line").distinct().withColumn("late", F.lit(True))
-    decided = first.join(late, "line", "left").where("n > 1 or late")
-    found = lines.select("_at", "_row", "number", "line").join(decided, "line").where("late or first < struct(_at, number)")
-    return stored(found.groupBy("_row").agg(F.collect_set("number").alias("gone")), "repeated-lines")
+    decided = stored(first.join(late, "line", "left").where("n > 1 or late"), "decided-lines")
+    common = F.col("n") > lines.count() / COMMON  # so there are fewer than COMMON of them
+    rare = decided.where(~common)
+    places = lines.select("_at", "_row", "number", "line")
+    found = places.join(F.broadcast(decided.where(common)), "line").unionByName(places.where(HashFilter(rare, "line").column("line")).join(rare, "line"))
+    return stored(found.where("late or first < struct(_at, number)").groupBy("_row").agg(F.collect_set("number").alias("gone")), "repeated-lines")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

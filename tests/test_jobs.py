@@ -72,7 +72,7 @@ def test_every_record_has_one_outcome(spark, small):
 
 
 def test_monitor_plan_parses_once_and_broadcasts(spark, small):
-    plan = core.monitor_batch_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = core.assess_records(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

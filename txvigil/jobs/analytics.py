@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txvigil.functions.rules import SHIPPED_RULE, check_rule
+from txvigil.jobs.core import unregistered_senders_job
 from txvigil.operators import registry as reg
 from txvigil.operators.parse import MEASURES, SOURCE_ID, parse_metrics
 from txvigil.plans import analytics as an
+from txvigil.plans import coverage
 from txvigil.plans import monitor as mon
 from txvigil.session import use_utc
 from txvigil.sources.tables import read_table
@@ -113,3 +115,26 @@ def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 def redelivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Redelivered and re-sent records per input topic partition."""
     return an.redelivery_audit(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID))
+
+
+def monitor_rejects_by_system_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per registered system and day, to find a noisy collector."""
+    return coverage.rejects_by_system(*_inputs(spark, folder))
+
+
+def registry_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of the input that registered systems send, and the unregistered
+    keys that send most."""
+    return coverage.registry_coverage(*_inputs(spark, folder))
+
+
+def near_miss_senders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unregistered senders that are probably registered systems with a misspelt key."""
+    live = reg.live_registry(read_table(spark, folder, "system_registry"))
+    return coverage.near_miss_senders(unregistered_senders_job(spark, folder), live)
+
+
+def volume_against_usual_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly volume of each system beside its usual volume at that hour."""
+    _, live = _inputs(spark, folder)
+    return coverage.volume_against_usual(_reports(spark, folder), live, BUSINESS_FIRST_DAY, BUSINESS_LAST_DAY)

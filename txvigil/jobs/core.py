@@ -21,7 +21,8 @@ from txvigil.operators.reports import (
     route_by_position,
 )
 from txvigil.plans import monitor as mon
-from txvigil.session import use_utc
+from txvigil.session import fresh_dir, use_utc
+from txvigil.sinks.monitor import write_tables
 from txvigil.sources.tables import read_table
 
 PARSED_COLUMNS = (
@@ -159,9 +160,21 @@ def encode_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return encode_reports(_nested_reports(spark, folder), SOURCE_ID)
 
 
-def monitor_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+def assess_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed record once, with its outcome and report columns."""
+    return mon.assessed_records(_records(spark, folder), _live(spark, folder), extra=("broker_ts",))
+
+
+def monitor_batch_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The monitor over a landed topic dump: flat reports with route and
-    zero-indicator flag, one row per reported source record."""
+    zero-indicator flag, one row per reported source record.
+
+    Writes the tables ``reports``, ``rejects`` and ``warnings`` under ``out`` (by
+    default a new working folder), which must not hold them yet.
+    """
     check_rule(spark, SHIPPED_RULE)
-    reports = mon.monitor_reports(_records(spark, folder), _live(spark, folder))
-    return reports.select(*SOURCE_ID, *mon.FLAT_REPORT_COLUMNS)
+    out = out or fresh_dir(spark, "monitor_batch")
+    assessed = assess_records(spark, folder).persist()
+    write_tables(assessed, lambda table: f"{out}/{table}")
+    assessed.unpersist()
+    return spark.read.parquet(f"{out}/reports").select(*SOURCE_ID, *mon.FLAT_REPORT_COLUMNS)

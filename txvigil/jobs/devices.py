@@ -20,6 +20,7 @@ from txvigil.operators.parse import (
 )
 from txvigil.session import fresh_dir, use_utc
 from txvigil.sinks import tables as sink_tables
+from txvigil.sinks.versions import read_version, write_version
 from txvigil.sources.tables import read_table
 
 
@@ -71,9 +72,11 @@ def merge_latest_readings(current: DataFrame | None, incoming: DataFrame) -> Dat
     return latest_readings(both)
 
 
-def telemetry_latest_readings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest-reading table holding each device's newest value per metric."""
-    latest = latest_readings(_keyed_readings(spark, folder))
+def telemetry_latest_readings_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the readings into the versioned table at ``table`` (by default a new
+    one), which holds each device's newest value per metric."""
+    table = table or fresh_dir(spark, "latest_readings")
+    latest = write_version(merge_latest_readings(read_version(spark, table), _keyed_readings(spark, folder)), table)
     return latest.select("deviceid", "metric", "timestamp", "value", "type", "error", "batch_id")
 
 
@@ -129,11 +132,23 @@ def latest_users(valid: DataFrame) -> DataFrame:
     return latest.select("id", *[F.col(f"u.{c}").alias(c) for c in ("name", "age", "received_at", "line_id")], "n_lines")
 
 
-def user_latest_per_id_job(spark: SparkSession, folder: str) -> DataFrame:
-    """User table keyed by id holding its latest valid line."""
+def merge_latest_users(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert by id: the later line stays.  A landing folder keeps its lines, so
+    every load counts them anew and the larger ``n_lines`` is the right one."""
+    if current is None:
+        return incoming
+    order = F.struct("received_at", "line_id")
+    both = current.unionByName(incoming).groupBy("id").agg(F.max_by(F.struct("name", "age", "received_at", "line_id"), order).alias("u"), F.max("n_lines").alias("n_lines"))
+    return both.select("id", "u.*", "n_lines")
+
+
+def user_latest_per_id_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the lines into the versioned user table at ``table`` (by default a new
+    one), which holds the latest valid line of each id."""
     use_utc(spark)
     parsed = parse_delimited(read_table(spark, folder, "user_lines"), keep=("line_id", "received_at"))
-    return latest_users(parsed.where(F.col("valid")))
+    table = table or fresh_dir(spark, "latest_users")
+    return write_version(merge_latest_users(read_version(spark, table), latest_users(parsed.where(F.col("valid")))), table)
 
 
 def load_user_lines(lines: DataFrame, table_path: str, rejects_path: str) -> None:

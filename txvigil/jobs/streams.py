@@ -15,6 +15,7 @@ from txvigil.operators import registry as reg
 from txvigil.operators.parse import SOURCE_ID
 from txvigil.plans import monitor as mon
 from txvigil.session import fresh_dir, use_utc
+from txvigil.sinks.versions import read_version
 from txvigil.sources.tables import read_table, stream_table
 from txvigil.streaming import tables as st
 from txvigil.streaming.monitor import monitor_stream, read_output, read_topic_stream, flat_report_stream
@@ -60,7 +61,7 @@ def latest_status_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current-status table per system maintained from the report stream."""
     root = fresh_dir(spark, "latest_status")
     st.status_upsert(_report_stream(spark, folder, once_each=False), f"{root}/table", f"{root}/checkpoint")
-    current = st.latest_version(spark, f"{root}/table")
+    current = read_version(spark, f"{root}/table")
     return current.select(*st.STATUS_COLUMNS)
 
 

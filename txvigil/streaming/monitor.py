@@ -22,6 +22,7 @@ from txvigil.operators.parse import SOURCE_ID
 from txvigil.operators.reports import build_reports, encode_report
 from txvigil.plans import monitor as mon
 from txvigil.sinks import topics
+from txvigil.sinks.monitor import write_tables
 from txvigil.sources.topic import distinct_in_stream
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -85,15 +86,7 @@ def monitor_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         assessed = mon.assessed_records(batch, live, rule, institution, extra=("broker_ts",)).persist()
         reported = assessed.where(F.col("outcome") == mon.REPORTED)
-        reported.select(*SOURCE_ID, *mon.FLAT_REPORT_COLUMNS, "event_time").write.mode("overwrite").parquet(
-            batch_dir(f"{out_root}/reports", batch_id)
-        )
-        assessed.where(F.col("outcome") == mon.REJECTED).select(*SOURCE_ID, "broker_ts", "raw", "reason").write.mode(
-            "overwrite"
-        ).parquet(batch_dir(f"{out_root}/rejects", batch_id))
-        reported.where(F.col("zero_flag")).select(*SOURCE_ID, "system_code", "raw", "RV", "RS", "RD", "RR").write.mode(
-            "overwrite"
-        ).parquet(batch_dir(f"{out_root}/warnings", batch_id))
+        write_tables(assessed, lambda table: batch_dir(f"{out_root}/{table}", batch_id), "overwrite")
         nested = build_reports(reported, institution, SOURCE_ID + ("route",))
         records_out = topics.topic_records(nested.select(*SOURCE_ID, "route", encode_report().alias("value")))
         if bootstrap_servers:

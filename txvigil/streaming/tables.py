@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txvigil.operators.parse import SOURCE_ID
 from txvigil.operators.replays import dedup_stream
-from txvigil.sinks.tables import path_exists
+from txvigil.sinks.versions import read_version, write_version
 from txvigil.sources.topic import keep_state_on_disk
 from txvigil.streaming.monitor import batch_dir, run_available
 
@@ -44,26 +44,15 @@ def newest_per_system(reports: DataFrame) -> DataFrame:
     return latest.select("system_code", *[F.col(f"s.{c}").alias(c) for c in STATUS_COLUMNS[1:]])
 
 
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest version of a versioned table (``root/v=N``), or None."""
-    if not path_exists(spark, root):
-        return None
-    allv = spark.read.parquet(root)
-    newest = allv.agg(F.max("v")).first()[0]
-    if newest is None:
-        return None
-    return allv.where(F.col("v") == newest).drop("v")
-
-
 def status_upsert(reports: DataFrame, table_root: str, checkpoint: str) -> None:
     """Maintain the current-status table from a stream of flat reports."""
     spark = reports.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = newest_per_system(batch.select(*STATUS_COLUMNS))
-        current = latest_version(spark, table_root)
+        current = read_version(spark, table_root)
         merged = incoming if current is None else newest_per_system(current.select(*STATUS_COLUMNS).unionByName(incoming))
-        merged.write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
+        write_version(merged, table_root)
 
     run_available(reports, merge, checkpoint)
 

@@ -25,6 +25,7 @@ from txvigil.llm.text import Texts, mix, span_hashes
 LEAST_WORDS = 10  # shorter lines go only if they are equal: one word is much of them
 HALVES = ["half_0", "half_1", "half_2", "half_3"]
 COMMON = 1000  # lines that make up more than one in so many are looked up without a shuffle
+BATCH = 1 << 20  # bytes of text at a time; hashing needs about fifty times as much memory
 _SIDE = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -50,7 +51,7 @@ def _halves(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.n
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, BATCH):
         texts = Texts.of(batch.column("text"))
         owner, number, first, last = _lines(texts)
         line = span_hashes(texts.word_hashes, first, last)
@@ -101,7 +102,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     likely = HashFilter(_shared(lines.where("half_0 is not null").select("line", F.explode(F.array_distinct(F.array(*HALVES))).alias("half")), "half"), "half")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH):
             texts = Texts.of(batch.column("text"))
             _, _, start, end = _lines(texts)
             wanted = np.logical_or.reduce([likely(half) for half in _halves(texts.word_hashes, start, end)]) & (end - start >= LEAST_WORDS)

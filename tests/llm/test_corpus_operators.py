@@ -175,6 +175,18 @@ def test_fingerprints_follow_edits():
     assert len({len(fingerprint(t)) for t in ("", "a", "ab" * 50_000)}) == 1
 
 
+def test_fingerprints_use_all_of_a_repetitive_text():
+    """Made-up texts that repeat a passage; a third of the passage is replaced."""
+    r, found = random.Random(2), []
+    passage = lambda n: "".join(r.choice("abcdefgh ") for _ in range(n))
+    for _ in range(30):
+        kept, old, new = passage(400), passage(200), passage(200)
+        a, b = fingerprint((kept + old) * 80), fingerprint((kept + new) * 80)
+        found.append(np.mean([a[k : k + 4] == b[k : k + 4] for k in range(0, len(a), 4)]))
+    assert 0.1 < np.mean(found) < 0.4
+    assert np.std(found) < 0.1
+
+
 def test_language_on_texts_kept_apart(spark, small):
     found = queries.language_job(spark, small)
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang")

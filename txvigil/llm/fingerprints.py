@@ -23,10 +23,12 @@ from txvigil.llm.text import mix
 
 LENGTH = 8  # characters of a k-mer
 ENTRIES = 64
-POOL = 256  # k-mers that take part, the smallest under one more hash
+BLOCK = 4096  # k-mers hashed at a time, so that memory does not grow with a text
 _rng = np.random.default_rng(11)
-_FACTORS = _rng.integers(0, 2**63, (ENTRIES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _rng.integers(0, 2**63, (ENTRIES, 1), np.uint64)
+_FACTORS = _rng.integers(0, 2**31, (ENTRIES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _rng.integers(0, 2**32, (ENTRIES, 1), np.uint32)
+_LARGEST = np.uint32(2**32 - 1)
+_room = np.empty(ENTRIES * BLOCK, np.uint32)
 _STEPS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -37,25 +39,49 @@ def fingerprint(text: str) -> str:
     for width, step in zip((1, 2, 4), _STEPS, strict=True):
         grams = (grams[:-width] * step) ^ (grams[width:] + (grams[width:] >> np.uint64(29)))
     grams = mix(grams)
-    if len(grams) > POOL:
-        at = np.flatnonzero(grams <= np.partition(grams, POOL)[POOL])
-    else:
-        at = np.arange(len(grams))
-    order = np.lexsort((at, grams[at]))[:POOL]
-    at, chosen = at[order], grams[at[order]]
-    place = np.arange(len(chosen))
-    occurrence = place - np.maximum.accumulate(np.where(np.r_[True, chosen[1:] != chosen[:-1]], place, 0))
-    numbered = mix(chosen + occurrence.astype(np.uint64) * _STEPS[0])
-    values = (numbered * _FACTORS + _SHIFTS) >> np.uint64(8)
-    first = values.argmin(axis=1)
-    if len(chosen) > 1:
-        values[np.arange(ENTRIES), first] = np.iinfo(np.uint64).max
-    second = values.argmin(axis=1)
-    swap = at[first] > at[second]
-    before, after = np.where(swap, second, first), np.where(swap, first, second)
+    numbered = mix(grams + _occurrences(grams) * _STEPS[0])
+    short = (numbered >> np.uint64(32)).astype(np.uint32)  # half the bits order as well, in a fraction of the time
+    found = [_two_smallest(_hashed(short[k : k + BLOCK]), k) for k in range(0, len(short), BLOCK)]
+    values, at = (np.concatenate(parts, axis=1) for parts in zip(*found, strict=True))
+    if len(found) > 1:
+        at = np.take_along_axis(at, _two_smallest(values)[1], axis=1)
+    before, after = at.min(axis=1), at.max(axis=1)
     return (mix(numbered[before] * _STEPS[1] + numbered[after]) >> np.uint64(48)).astype(">u2").tobytes().hex()
 
 
+def _occurrences(grams: np.ndarray) -> np.ndarray:
+    """How many equal k-mers stand before each one."""
+    place, low = np.arange(len(grams), dtype=np.uint64), np.uint64(len(grams).bit_length())
+    ordered = np.sort(grams >> low << low | place)  # the highest bits tell k-mers apart
+    kind, at = ordered >> low, (ordered & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    again = np.flatnonzero(kind[1:] == kind[:-1]) + 1
+    out = np.zeros(len(grams), np.uint64)
+    if len(again):
+        run = np.arange(len(again))
+        new = np.r_[True, np.diff(again) > 1]
+        out[at[again]] = run - np.maximum.accumulate(np.where(new, run, 0)) + 1
+    return out
+
+
+def _hashed(grams: np.ndarray) -> np.ndarray:
+    """One row of hashes for each entry, in memory that the next call uses again."""
+    out = _room[: ENTRIES * len(grams)].reshape(ENTRIES, -1)
+    np.multiply(grams, _FACTORS, out=out)
+    return np.add(out, _SHIFTS, out=out)
+
+
+def _two_smallest(values: np.ndarray, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The two smallest values of each row and their places, counted from
+    ``start``.  A single column counts twice.  ``values`` is used up."""
+    rows, least, at = np.arange(len(values)), np.empty((len(values), 2), values.dtype), np.empty((len(values), 2), np.int64)
+    for k in range(2):
+        at[:, k] = values.argmin(axis=1)
+        least[:, k] = values[rows, at[:, k]]
+        if values.shape[1] > 1:
+            values[rows, at[:, k]] = _LARGEST
+    return least, at + start
+
+
 def with_fingerprints(docs: DataFrame, columns: dict[str, str], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns and one fingerprint for each of ``columns`` (the
     new name by the name of a text column).

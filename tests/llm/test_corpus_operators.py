@@ -161,7 +161,21 @@ def test_shards_are_even_and_keep_links(spark):
     assert sorted(map(len, slots.values())) == [150] * 9 + [151]
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(len(links[k]) > 1 for k in range(40)) <= 2
-    assert len(links[1000]) <= 8
+    assert len(links[1000]) == 4
+
+
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    """Ten groups of 70 to 97 rows and one of 330, for shards of 150 rows."""
+    rows = [(1000 * g + k, g) for g in range(10) for k in range(70 + 3 * g)] + [(20_000 + k, 99) for k in range(330)]
+    rows += [(30_000 + k, None) for k in range(1500 - len(rows))]
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id long, link long"), "link", ["doc_id", "link"], shards=10).collect()
+    shards = collections.defaultdict(set)
+    for r in found:
+        shards[r.link].add(r.shard)
+    assert len(found) == 1500
+    assert set(collections.Counter(r.shard for r in found).values()) == {150}
+    assert len(shards[99]) == 3
+    assert sum(len(shards[g]) for g in range(10)) <= 13
 
 
 def test_fingerprints_follow_edits():

@@ -1,68 +1,109 @@
 """Sharding that keeps linked documents together and shard sizes even.
 
-Documents with the same link value are neighbours.  Each document starts with a
-random shard as its label.  In every round, groups of neighbours look at the
-labels of their members and propose to gather in the shard where most already
-are, if it has room; each shard accepts proposals up to its quota.  What no shard
-could take whole is dealt out last, in order, to fill every shard exactly.
+Documents with the same link value are neighbours.  Large groups of neighbours are
+few, so they are placed first, one after the other: whole if any shard has room,
+and otherwise over as few shards as possible.  Every other document starts with a
+random shard as its label.  In every round, groups look at the labels of their
+members and propose to gather in the shard where most are, if it has room; a group
+whose labels all name full shards takes a new one.  Each shard accepts proposals up
+to its room.  What no shard could take whole is dealt out last, in order, to fill
+every shard exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txvigil.llm.store import ranked, stored
 
+LARGE = 8  # groups of more than one in so many rows of a shard are placed one by one
+
+
+def fill_shards(sizes: list[int], room: list[int]) -> list[list[tuple[int, int]]]:
+    """Place groups, given from large to small, and take their rows from ``room``.
+
+    Each group gets the shards it goes to, each with the number of the group's rows
+    that are placed by then.  A group is cut only if no shard can take it whole.
+    """
+    places = []
+    for size in sizes:
+        done, own = 0, []
+        while done < size:
+            fits = [s for s, free in enumerate(room) if free >= size - done]
+            s = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+            taken = min(room[s], size - done)
+            done, room[s] = done + taken, room[s] - taken
+            own.append((done, s))
+        places.append(own)
+    return places
+
+
+def _position(ends: list[int], at: Column) -> Column:
+    """The part that row ``at`` lies in, if parts end before ``ends``."""
+    return F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= at))
+
+
+def _accepted(wish: DataFrame, room: list[int]) -> DataFrame:
+    """The proposals that fit, about from large to small.  Sums are made in buckets
+    first, so that no task has all proposals of a shard."""
+    keys = ["shard", "_level", "_bucket"]
+    queue = wish.withColumns({"_level": -F.floor(F.log2("_size")), "_bucket": F.pmod(F.xxhash64("_block"), F.lit(64))})
+    before = Window.partitionBy("shard").orderBy("_level", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = queue.groupBy(*keys).agg(F.sum("_size").alias("n")).select(*keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    taken = queue.withColumn("_taken", F.sum("_size").over(inside)).join(starts, keys)
+    return taken.where(F.col("_start") + F.col("_taken") <= F.get(F.array(*map(F.lit, room)), "shard")).select("_block", "shard", "_size")
+
 
 def balanced_shards(docs: DataFrame, link: str, order: list[str], shards: int = 40, rounds: int = 4) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each
     shard) to every row; row counts of two shards differ by one at most.
 
     A null ``link`` has no neighbours.  ``order`` names columns that tell rows
-    apart; rows equal in them are interchangeable.  A group larger than a
-    quarter of a shard is linked in blocks of that size, so that even a group
-    with a third of all rows can be placed.  The driver sees one number for each
-    shard and round.
+    apart; rows equal in them are interchangeable.  The driver sees one number for
+    each shard and round, and the sizes of the large groups, of which there are at
+    most ``2 * LARGE`` for each shard.
     """
     total = docs.count()
-    quota = total // shards
-    lanes = max(1, quota // 200_000)  # each judges its part of a shard's proposals
-    largest = max(1, quota // (4 * lanes))
-    sizes = docs.where(F.col(link).isNotNull()).groupBy(link).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
-    linked = ranked(docs.join(sizes.select(link), link, "left_semi").select(docs.columns), [link], order, "_place")
-    block = F.xxhash64(link, F.floor(F.col("_place") / largest))
-    marked = stored(
-        linked.withColumn("_block", block).drop("_place")
-        .unionByName(docs.join(sizes.select(link), link, "left_anti").select(*docs.columns, F.lit(None).cast("long").alias("_block"))),
-        "shard-blocks",
-    )
+    room = [total // shards + (s < total % shards) for s in range(shards)]
+    sizes = stored(docs.where(F.col(link).isNotNull()).groupBy(link).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1"), "shard-groups")
+    is_large = F.col("_size") * LARGE > total // shards
+    large = sizes.where(is_large).orderBy(F.desc("_size"), link).collect()
+    places = fill_shards([r["_size"] for r in large], room)
+    parts = T.ArrayType(T.StructType([T.StructField("end", T.LongType()), T.StructField("shard", T.IntegerType())]))
+    table = docs.sparkSession.createDataFrame([(r[link], own) for r, own in zip(large, places, strict=True)], T.StructType([docs.schema[link], T.StructField("_parts", parts)]))
+    known = docs.join(F.broadcast(table), link, "left").select(*docs.columns, "_parts")
+    whole = known.where(F.size("_parts") == 1).select(*docs.columns, F.col("_parts")[0]["shard"].alias("shard"))
+    cut = ranked(known.where(F.size("_parts") > 1), [link], order, "_place")
+    cut = cut.select(*docs.columns, F.filter("_parts", lambda part: part["end"] > F.col("_place"))[0]["shard"].alias("shard"))
+
+    others = known.where("_parts is null").select(docs.columns)
+    linked = others.where(F.col(link).isNotNull()).join(sizes.where(~is_large), link, "left")
+    block = F.when(F.col("_size").isNotNull(), F.xxhash64(link))
+    marked = linked.select(*docs.columns, block.alias("_block"), "_size").unionByName(others.where(F.col(link).isNull()), allowMissingColumns=True)
+    marked = stored(marked, "shard-blocks")
     start = F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int")
-    labels = marked.where("_block is not null").groupBy("_block", start.alias("shard")).agg(F.count(F.lit(1)).alias("n"))
-    waiting = stored(labels.withColumn("size", F.sum("n").over(Window.partitionBy("_block"))), "shard-labels")
-    settled, filled = None, [0] * shards
+    waiting = stored(marked.where("_block is not null").groupBy("_block", "_size", start.alias("shard")).agg(F.count(F.lit(1)).alias("n")), "shard-labels")
+    settled = None
     for turn in range(rounds):
-        room = docs.sparkSession.createDataFrame([(s, (quota - n) // lanes) for s, n in enumerate(filled)], "shard int, room long")
-        wish = (
-            waiting.join(F.broadcast(room), "shard").where("size <= room")
-            .groupBy("_block").agg(F.max(F.struct("n", F.xxhash64("_block", "shard", F.lit(turn)).alias("tie"), "shard", "room", "size")).alias("w"))
-            .select("_block", "w.shard", "w.room", "w.size").withColumn("lane", F.pmod(F.col("_block"), F.lit(lanes)))
-        )
-        queue = Window.partitionBy("shard", "lane").orderBy(F.desc("size"), "_block").rowsBetween(Window.unboundedPreceding, 0)
-        accepted = stored(wish.withColumn("taken", F.sum("size").over(queue)).where("taken <= room").select("_block", "shard", "size"), "shard-moves")
-        for r in accepted.groupBy("shard").agg(F.sum("size").alias("n")).collect():
-            filled[r.shard] += r.n
+        free = F.get(F.array(*map(F.lit, room)), "shard")
+        tie = F.xxhash64("_block", "shard", F.lit(turn))
+        ends = [sum(room[: s + 1]) for s in range(shards)]
+        new = _position(ends, F.pmod(F.xxhash64("_block", F.lit(turn)), F.lit(max(1, ends[-1])))).cast("int")
+        best = waiting.groupBy("_block", "_size").agg(F.max(F.when(F.col("_size") <= free, F.struct("n", tie.alias("tie"), "shard"))).alias("w"))
+        accepted = stored(_accepted(best.select("_block", "_size", F.coalesce("w.shard", new).alias("shard")), room), "shard-moves")
+        for r in accepted.groupBy("shard").agg(F.sum("_size").alias("n")).collect():
+            room[r.shard] -= r.n
         settled = accepted if settled is None else settled.unionByName(accepted)
         if turn + 1 < rounds:
             waiting = stored(waiting.join(accepted.select("_block"), "_block", "left_anti"), "shard-labels")
-    placed = stored(marked.join(settled.select("_block", "shard"), "_block", "left"), "shard-members")
-    gaps, dealt = [], 0
-    for s, n in enumerate(filled):
-        dealt += quota + (s < total % shards) - n
-        gaps.append(F.lit(dealt))
+    gathered = marked.where("_block is not null").join(settled.select("_block", "shard"), "_block", "left")
+    placed = stored(gathered.unionByName(marked.where("_block is null"), allowMissingColumns=True), "shard-members")
     rest = placed.where("shard is null").withColumn("_near", F.coalesce("_block", F.xxhash64(*order)))
     rest = ranked(rest, [], ["_near", *order], "_turn", together=["_near"], buckets=256)
-    rest = rest.withColumn("shard", F.size(F.filter(F.array(*gaps), lambda end: end <= F.col("_turn"))))
+    rest = rest.withColumn("shard", _position([sum(room[: s + 1]) for s in range(shards)], F.col("_turn")))
     columns = [*docs.columns, "shard"]
-    whole = stored(placed.where("shard is not null").select(columns).unionByName(rest.select(columns)), "shard-members")
-    return ranked(whole, ["shard"], order, "slot")
+    done = placed.where("shard is not null").select(columns).unionByName(rest.select(columns)).unionByName(whole).unionByName(cut)
+    return ranked(stored(done, "shard-members"), ["shard"], order, "slot")

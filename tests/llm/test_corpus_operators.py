@@ -19,7 +19,7 @@ from txvigil.llm.bpe import encode_decode
 from txvigil.llm.fingerprints import fingerprint
 from txvigil.llm.language import fit_languages, identify_languages
 from txvigil.llm.lines import near, remove_repeated_lines
-from txvigil.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
+from txvigil.llm.near_duplicates import MOST, POINT, block_pairs, keep_one_of_each, near_duplicate_groups, split_cells
 from txvigil.llm.packing import best_fit, pack_documents
 from txvigil.llm.quality_rules import judge_quality
 from txvigil.llm.repeats import remove_repeats
@@ -56,7 +56,8 @@ def texts():
     return rows
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+@pytest.mark.parametrize("most", [MOST, 8])
+def test_near_duplicates_match_all_pairs(spark, texts, most):
     rows = [*texts, (900, None), (901, ""), (902, "One two"), (903, "one TWO")]
     sets, group = {}, {}
     for doc_id, text in rows:
@@ -69,10 +70,24 @@ def test_near_duplicates_match_all_pairs(spark, texts):
                 group[a] |= group[b]
                 for c in group[b]:
                     group[c] = group[a]
-    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(3), most).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(s), min(group[d])) for d, s in sets.items()}
 
 
+def test_no_search_holds_a_large_cell(spark):
+    """One cell of 1,000 members in two groups, one of which has three members."""
+    members = spark.range(1000).select(F.lit(7).cast("long").alias("cell"), F.col("id").alias("key"))
+    large = members.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    parts = [r["count"] for r in split_cells(members, large, 100).groupBy("cell").count().collect()]
+    assert sum(parts) == 1000 and max(parts) <= 100
+    point = F.lit(np.ones(POINT, "<u2").tobytes())
+    grouped = members.withColumns({"component": F.when(F.col("key") < 3, 0).otherwise(3).cast("long"), "size": F.lit(POINT).cast("long"), "point": point})
+    met = block_pairs(grouped, 100).groupBy("cell").agg(F.collect_set("key").alias("keys")).collect()
+    assert max(len(r["keys"]) for r in met) <= 100
+    assert all(any({a, b} <= set(r["keys"]) for r in met) for a in range(3) for b in range(3, 1000))
+    assert len(met) <= 2 * 1000 / 50
+
+
 def test_passages_match_every_window(spark, texts):
     first = {}
     for doc_id, text in texts:

@@ -15,6 +15,12 @@ million times.
 Within a cell only the best links of a spanning forest are passed on, so a group of
 near copies never becomes all its pairs.  Links that the forest missed can only run
 between two of the groups found, and a second pass looks for exactly those.
+
+A cell of many members is dealt into parts by chance for the first pass.  Near copies
+meet in many cells, each dealt anew, so together the parts connect them.  For the
+second pass such a cell is cut into blocks in the order of the groups.  Two blocks
+meet if they hold different groups and their boxes allow a link, each pair in a
+search of its own.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ SHARE = 80  # least similarity in per cent
 CELLS = 32
 POINT = 256  # coordinates
 LEAF = 32
+MOST = 2048  # members that are searched together
+LOTS = 16  # tasks that compare the boxes of one cell
 _SEEDS = [np.uint64(x) for x in (0x8CB92BA72F3D8DD7, 0xABC98388FB8FAC03, 0x9E3779B97F4A7C15)]
 
 
@@ -183,14 +191,58 @@ def _cell_pairs(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": table[:, 0], "b": table[:, 1]})
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def split_cells(members: DataFrame, large: DataFrame, most: int) -> DataFrame:
+    """``members`` with the cells in ``large`` (``cell`` and ``n``) dealt into parts of
+    about half of ``most`` members, each a cell of its own."""
+    part = F.pmod(F.xxhash64("key", "cell"), F.ceil(2 * F.col("n") / most))
+    cell = F.when(F.col("n").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", part))
+    return members.join(F.broadcast(large), "cell", "left").withColumn("cell", cell).drop("n")
+
+
+def block_pairs(members: DataFrame, most: int) -> DataFrame:
+    """Cells of at most ``most`` members in which all members of one cell of
+    ``members`` meet that a box allows to link and that are in different groups.
+
+    ``members`` has ``cell``, ``key``, ``component``, ``size`` and ``point``.
+    """
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for cell, own in frame.groupby("cell", sort=False):
+                for start in range(0, len(own), most // 2):
+                    block = own.iloc[start : start + most // 2]
+                    box = np.frombuffer(b"".join(block["point"]), "<u2").reshape(-1, POINT).max(axis=0)
+                    keys, groups = block["key"].to_numpy(), block["component"].to_numpy()
+                    rows.append((cell, keys[0], groups.min(), groups.max(), block["size"].min(), box.tobytes(), keys, groups))
+            yield pd.DataFrame(rows, columns=["cell", "block", "low", "high", "least", "box", "keys", "components"])
+
+    order = ["cell", "component", "size", "key"]
+    ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = stored(ordered.mapInPandas(cut, "cell long, block long, low long, high long, least long, box binary, keys array<long>, components array<long>"), "cell-blocks")
+
+    @F.pandas_udf("boolean")
+    def allowed(a: pd.Series, b: pd.Series, least_a: pd.Series, least_b: pd.Series) -> pd.Series:
+        boxes = [np.frombuffer(b"".join(x), "<u2").reshape(-1, POINT) for x in (a, b)]
+        return pd.Series(np.minimum(*boxes).sum(axis=1, dtype=np.int64) >= needed(least_a.to_numpy(), least_b.to_numpy()))
+
+    one = blocks.select("cell", "block", "low", "high", "least", "box", F.pmod(F.xxhash64("block"), F.lit(LOTS)).cast("int").alias("lot"))
+    other = blocks.select("cell", *(F.col(c).alias(f"{c}_2") for c in ("block", "low", "high", "least", "box")), F.explode(F.sequence(F.lit(0), F.lit(LOTS - 1))).alias("lot"))
+    met = one.join(other, ["cell", "lot"]).where("block <= block_2 and least(low, low_2) < greatest(high, high_2)")
+    pairs = met.where(allowed("box", "box_2", "least", "least_2")).select("cell", F.xxhash64("cell", "block", "block_2").alias("pair"), F.explode(F.array_distinct(F.array("block", "block_2"))).alias("block"))
+    filled = pairs.join(blocks.select("cell", "block", F.arrays_zip("keys", "components").alias("members")), ["cell", "block"])
+    return filled.select(F.col("pair").alias("cell"), F.explode("members").alias("m")).select("cell", F.col("m.keys").alias("key"), F.col("m.components").alias("component"))
+
+
+def near_duplicate_groups(docs: DataFrame, most: int = MOST) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``_row`` of every row, and
     ``_keeper``: the ``_row`` of the one document that stands for its group.
 
     A to Z count as small letters.  Two documents link if they share ``SHARE`` per
     cent of their joint shingles; ``component_id`` is the smallest id that links
     reach.  A text that is null or has no word has no shingles and links with
-    nothing.  A null id counts as the smallest of all and stays null.
+    nothing.  A null id counts as the smallest of all and stays null.  ``most``
+    bounds the documents that one search holds; the groups do not depend on it.
     """
     docs = with_row_key(docs.select("doc_id", "text")).select("_at", "_row", "text")
     described = stored(docs.mapInArrow(_describe, "_at long, _row long, size long, key long, point binary, cells array<long>"), "shingle-points")
@@ -200,7 +252,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = stored(placed.where(HashFilter(shared, "cell").column("cell")).distinct().join(shared, "cell"), "shingle-cells")
     met = HashFilter(members, "key").column("key")
     points = stored(described.where(met).select("key", "size", "point").dropDuplicates(["key"]), "cell-points")
-    unknown = members.withColumn("component", F.lit(-1).cast("long"))
+    large = stored(members.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most), "large-cells")
+    unknown = split_cells(members, large, most).withColumn("component", F.lit(-1).cast("long"))
 
     def possible(rows: DataFrame) -> DataFrame:
         met = rows.join(points, "key").select("cell", "key", "size", "component", "point").repartition("cell").sortWithinPartitions("cell", "size", "key")
@@ -234,7 +287,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("id", "key")
     grouped = members.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = grouped.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
-    more = verified(possible(grouped.join(mixed, "cell")))
+    again = grouped.join(mixed.join(large, "cell", "left_anti"), "cell")
+    if not large.isEmpty():
+        crowded = grouped.join(F.broadcast(large.select("cell").join(mixed, "cell")), "cell")
+        again = again.unionByName(block_pairs(crowded.join(points, "key"), most))
+    more = verified(possible(again))
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "key")
     whole = classes.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     heads = whole.groupBy("component").agg(F.min("head").alias("first"))

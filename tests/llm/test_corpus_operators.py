@@ -231,6 +231,13 @@ def test_language_rejects_texts_without_letters(spark):
     assert found[2].lang_pred == "en"
 
 
+def test_copies_of_a_text_do_not_change_the_languages(spark):
+    """Made-up sentences, one of which has 500 copies."""
+    rows = [(f"the cat and dog number {'abcdefghij'[k % 10] * (k // 10 + 1)}", "en") for k in range(60)] + [(f"der Hund und Katze {'klmnopqrst'[k % 10] * (k // 10 + 1)}", "de") for k in range(60)]
+    one, many = (fit_languages(spark.createDataFrame(own, "text string, lang string"), steps=50) for own in (rows, rows + rows[:1] * 500))
+    assert np.array_equal(one.scores, many.scores)
+
+
 def test_quality_follows_labels(spark, data_root):
     small = os.path.join(data_root, "sf0.01")  # a few hundred labels
     labels = spark.read.parquet(f"{small}/labels.parquet").select("doc_id", "quality")

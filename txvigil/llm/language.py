@@ -118,8 +118,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, size: int = 16,
     """Train on about ``per_language`` texts of each value of ``lang``.
 
     ``labelled`` has ``text`` and ``lang``; rows with a null in either are left
-    out.  The texts are chosen by a hash of their content, so any order of rows
-    gives the same model.  A fifth of the examples is kept apart: it sets the
+    out, and copies of a text with the same label count once.  The texts are chosen
+    by a hash of their content, so any order of rows gives the same model.  A fifth of the examples is kept apart: it sets the
     sharpness of the probabilities and the least probability that is accepted.
     Rejection may cost the share ``lost`` of the right predictions, however many
     labels are wrong.  The least probability is never below 1.5 times chance, so
@@ -127,11 +127,11 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, size: int = 16,
     Without labelled rows every text is ``und``.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    seen = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    seen = {r.lang: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not seen:
         return LanguageModel([UNKNOWN], np.zeros((1 << BITS, 1), np.float32), np.zeros(1), 1.0, 1.1)
     share = F.create_map(*(F.lit(x) for k, v in seen.items() for x in (k, min(1.0, per_language / v))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct().orderBy(F.xxhash64("text"), "lang")
     table = chosen.mapInArrow(_examples, "lang string, buckets array<int>, counts array<float>").toArrow()
     languages = sorted(seen)
     label = np.array([languages.index(x) for x in table.column("lang").to_pylist()])

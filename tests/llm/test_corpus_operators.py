@@ -20,7 +20,7 @@ from txvigil.llm.fingerprints import fingerprint
 from txvigil.llm.language import fit_languages, identify_languages
 from txvigil.llm.lines import near, remove_repeated_lines
 from txvigil.llm.near_duplicates import MOST, POINT, block_pairs, keep_one_of_each, near_duplicate_groups, split_cells
-from txvigil.llm.packing import best_fit, pack_documents
+from txvigil.llm.packing import best_fit, pack_documents, pack_pieces
 from txvigil.llm.quality_rules import judge_quality
 from txvigil.llm.repeats import remove_repeats
 from txvigil.llm.sharding import balanced_shards
@@ -166,6 +166,11 @@ def test_packing_keeps_every_capacity():
     assert np.bincount(where, length**2).max() <= 128.0**2 * 0.7
 
 
+def test_empty_texts_fill_a_sequence(spark):
+    pieces = spark.range(4096).select("id", F.lit(1).cast("long").alias("length"))
+    assert pack_pieces(pieces, ("id",)).select("sequence_id").distinct().count() == 2
+
+
 def test_shards_are_even_and_keep_links(spark):
     rows = [(k, k % 40 if k < 400 else 1000 if k < 900 else None) for k in range(1501)]
     found = balanced_shards(spark.createDataFrame(rows, "doc_id long, link long"), "link", ["doc_id", "link"], shards=10).collect()

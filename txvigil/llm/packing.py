@@ -136,16 +136,17 @@ def best_fit(counts: dict[int, int], capacity: int, max_documents: int, max_cost
     return Places(table[:, 0], table[:, 1], table[:, 2])
 
 
-def pack_pieces(pieces: DataFrame, key: tuple[str, ...], capacity: int = 2048, max_documents: int = 1024, max_cost: float | None = None) -> DataFrame:
+def pack_pieces(pieces: DataFrame, key: tuple[str, ...], capacity: int = 2048, max_documents: int | None = None, max_cost: float | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from
     1 to ``capacity``.
 
     ``key`` names columns that tell pieces of one length apart; equal rows take
-    different places.  ``max_cost`` bounds the sum of squared lengths and is by
+    different places.  ``max_documents`` bounds the pieces of a sequence and by
+    default leaves that to ``capacity``.  ``max_cost`` bounds the sum of squared lengths and is by
     default the cost of one full piece.  An empty table stays empty.
     """
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = best_fit(counts, capacity, max_documents, float(max_cost or capacity**2))
+    places = best_fit(counts, capacity, max_documents or capacity, float(max_cost or capacity**2))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:

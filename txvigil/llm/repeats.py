@@ -27,6 +27,7 @@ WINDOW = 50
 ROUNDS = 3  # a symbol then spans 8 words at most, apart from runs
 LONG = 8
 WIDE = 10
+BATCH = 1 << 20  # bytes of text at a time; hashing needs about forty times as much memory
 _PAIR, _RUN = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x27D4EB2F165667C5)
 
 
@@ -71,7 +72,7 @@ def shared_symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _name_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, BATCH):
         texts = Texts.of(batch.column("text"))
         name, start, _ = shared_symbols(texts)
         owner = texts.text_of_word[start]
@@ -88,7 +89,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     maybe = HashFilter(shared, "name")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH):
             texts = Texts.of(batch.column("text"))
             name, start, end = shared_symbols(texts)
             hit = maybe(name)
@@ -147,7 +148,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     schema = T.StructType([*docs.schema.fields, *(T.StructField(c, T.LongType() if c[0] == "n" else T.StringType()) for c in added)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH):
             out: list[tuple] = []
             for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts"), strict=True):
                 words = (text or "").encode().split()

@@ -68,24 +68,30 @@ def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) ->
 
 
 class HashFilter:
-    """A fixed-size bitmap of 64-bit hashes, small enough for every task.
+    """A bitmap of 64-bit hashes, small enough for every task.
 
     A hash that was put in is always found; others are found by chance, the more
     the fuller the bitmap is.  It only spares work that an exact step would
-    discard, so results do not depend on its size.
+    discard, so results do not depend on its size.  The bitmap has at most
+    2 ** ``BITS`` bits and, with few hashes, about ``ROOM`` bits for each.
     """
 
     BITS = 27
+    ROOM = 256
 
     def __init__(self, hashes: DataFrame, column: str):
         place = F.col(column).bitwiseAND((1 << self.BITS) - 1)
         pages = hashes.select(F.shiftright(place, 15).alias("page"), place.bitwiseAND((1 << 15) - 1).alias("bit"))
-        self.bits = np.zeros(1 << (self.BITS - 3), np.uint8)
+        bits = np.zeros(1 << (self.BITS - 3), np.uint8)
         for r in pages.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
-            self.bits[r.page << 12 : (r.page + 1) << 12] = np.frombuffer(r.bits, np.uint8)
+            bits[r.page << 12 : (r.page + 1) << 12] = np.frombuffer(r.bits, np.uint8)
+        room = self.ROOM * int(np.bitwise_count(bits).sum())
+        while len(bits) > 1024 and 8 * len(bits) > 2 * room:
+            bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+        self.bits = bits
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64((1 << self.BITS) - 1)
+        place = hashes & np.uint64(8 * len(self.bits) - 1)
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
     def column(self, name: str) -> Column:

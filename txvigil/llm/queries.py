@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +16,25 @@ from pyspark.sql import types as T
 
 from txvigil.llm.bpe import encode_decode
 from txvigil.llm.language import fit_languages, identify_languages
+from txvigil.llm.licenses import NOTICES, scan_licenses
 from txvigil.llm.lines import remove_repeated_lines
+from txvigil.llm.manifest import fold, leaf_digest, manifest, siblings_digest
 from txvigil.llm.near_duplicates import near_duplicate_groups
 from txvigil.llm.packing import pack_documents
 from txvigil.llm.quality_model import fit_quality, quality_score
 from txvigil.llm.quality_rules import judge_quality
 from txvigil.llm.repeats import remove_repeats
+from txvigil.llm.resampling import draw_by_weight, importance_weights
 from txvigil.llm.sharding import balanced_shards
 from txvigil.llm.statistics import COUNTS, with_statistics
 from txvigil.llm.store import read_documents, stored
 from txvigil.sources.tables import table_path
 
+CAPITALS, SMALL = string.ascii_uppercase, string.ascii_lowercase
+MAIN_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
-def fold(folds: int) -> Column:
+
+def fold_of(folds: int) -> Column:
     """A document's fold, from its id alone."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
 
@@ -40,9 +47,9 @@ def tokenizer_path(name: str) -> str:
 def language_job(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two of three folds."""
     docs = read_documents(spark, folder, "doc_id", "text", "lang")
-    model = fit_languages(docs.where(fold(3) != 1).select("text", "lang"))
+    model = fit_languages(docs.where(fold_of(3) != 1).select("text", "lang"))
     found = identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted"))
+    return found.select("doc_id", (fold_of(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted"))
 
 
 def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +65,9 @@ def quality_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that a document is of good quality, learned from the labels of
     four of five folds."""
     counted = stored(with_statistics(read_documents(spark, folder), "doc_id"), "document-counts")
-    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", F.col("quality").alias("label")).where(fold(5) != 0)
+    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", F.col("quality").alias("label")).where(fold_of(5) != 0)
     model = fit_quality(counted.join(labels, "doc_id").select(*COUNTS, "label"))
-    scored = counted.select("doc_id", (fold(5) == 0).alias("held_out"), quality_score(model).alias("score"))
+    scored = counted.select("doc_id", (fold_of(5) == 0).alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
@@ -103,3 +110,41 @@ def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages of earlier documents are gone."""
     return remove_repeats(read_documents(spark, folder)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def resampling_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn towards the benchmark's texts."""
+    target = spark.read.parquet(table_path(folder, "benchmark")).select("text")
+    weighed = stored(importance_weights(read_documents(spark, folder), target), "document-weights")
+    return draw_by_weight(weighed, "doc_id", percent=25).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digests and proof in the manifest.
+
+    As a trial of the proofs, a fifth of the documents is checked with its capitals
+    made small; those that had any no longer lead to the root.
+    """
+    docs = read_documents(spark, folder, "doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = leaf_digest([*fields, F.translate("text", CAPITALS, SMALL)])
+    leaf = leaf_digest([*fields, F.col("text")])
+    shown = F.when(fold_of(5) == 0, changed)
+    leaves = stored(docs.select("doc_id", "source", leaf.alias("leaf"), shown.alias("shown")), "manifest-leaves")
+    proved = manifest(leaves, "source", ["doc_id"], "leaf")
+    folded = fold(F.coalesce("shown", "leaf"), F.col("path"))
+    found = proved.select("doc_id", "leaf", "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def licenses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document, those of the main licences apart."""
+    scanned = scan_licenses(read_documents(spark, folder))
+    main = F.filter("notices", lambda notice: notice["phrase"].isin(*MAIN_NOTICES))
+    names = F.create_map(*(F.lit(x) for phrase in MAIN_NOTICES for x in (phrase, NOTICES[phrase])))
+    words = F.transform("main", lambda notice: notice["word"])
+    return scanned.withColumn("main", main).select(
+        "doc_id", "n_words", F.size("main").cast("long").alias("n_base"), F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("main", lambda notice: names[notice["phrase"]]))), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"), F.col("openness").alias("score"), "notices",
+    )

@@ -18,6 +18,8 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_ALPHANUMERIC = np.ones(256, bool)
+_ALPHANUMERIC[:0x80] = [chr(c).isalnum() for c in range(0x80)]
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -111,6 +113,13 @@ class Texts:
         return np.diff(total[self.bounds])
 
 
+def alphanumeric(texts: Texts) -> Texts:
+    """The same texts with A-Z in lower case and a space in place of every other
+    ASCII character that is no letter or digit; offsets stay the same."""
+    data = np.where((texts.data >= 65) & (texts.data <= 90), texts.data | 32, texts.data)
+    return Texts(np.where(_ALPHANUMERIC[data], data, 32).astype(np.uint8), texts.bounds)
+
+
 def repeated(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries occur twice or more in their text, and which of them have
     an equal entry before them.  ``texts`` must not decrease."""

@@ -17,6 +17,7 @@ from txvigil.llm.order import with_place
 from txvigil.llm.store import stored
 
 FANOUT = 16
+PIECE = 1000  # rows of a part that look up its size together, so that a large part is no hot key
 PATH = "array<struct<left: string, right: string>>"
 
 
@@ -97,10 +98,13 @@ def manifest(rows: DataFrame, part: str, order: list[str], digest: str, fanout:
     # An order-preserving name for each part, also for null.
     tree = F.coalesce(F.concat(F.lit("="), F.col(part).cast("string")), F.lit(""))
     placed = with_place(rows.withColumn("_tree", tree), [F.col(c) for c in ("_tree", *order, digest)], "_place")
-    trees = placed.groupBy("_tree").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("size"))
+    placed = placed.withColumn("_piece", F.floor(F.col("_place") / PIECE))
+    pieces = placed.groupBy("_tree", "_piece").agg(F.min("_place").alias("_least"), F.count(F.lit(1)).alias("_n"))
+    trees = pieces.groupBy("_tree").agg(F.min("_least").alias("_first"), F.sum("_n").alias("size"))
+    trees = pieces.select("_tree", "_piece").join(trees, "_tree")
     others = [c for c in rows.columns if c != digest]
     leaf = F.struct(F.col(digest).alias("digest"), F.struct(*others).alias("row"))
-    leaves = placed.join(trees, "_tree").select(F.col("_tree").alias("tree"), "size", (F.col("_place") - F.col("_first")).alias("place"), leaf.alias("node"))
+    leaves = placed.join(trees, ["_tree", "_piece"]).select(F.col("_tree").alias("tree"), "size", (F.col("_place") - F.col("_first")).alias("place"), leaf.alias("node"))
     levels, tops = _grow(leaves, fanout)
 
     parts = tops.count()

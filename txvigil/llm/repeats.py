@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txvigil.llm.store import HashFilter, join_marks, stored, text_batches, with_row_key
+from txvigil.llm.store import HashFilter, stored, text_batches, with_row_key
 from txvigil.llm.text import Texts, mix
 
 WINDOW = 50
@@ -144,25 +145,35 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.drop(*added, "_row", "_at", "starts")
     own = docs.columns
     keyed = with_row_key(docs)
-    joined = join_marks(keyed.drop("_at"), repeated_windows(keyed), "_row")
+    marks = repeated_windows(keyed)
+    keyed = keyed.drop("_at")
+    maybe = HashFilter(marks, "_row")
     schema = T.StructType([*docs.schema.fields, *(T.StructField(c, T.LongType() if c[0] == "n" else T.StringType()) for c in added)])
 
+    def marked(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array(maybe(batch.column("_row").to_numpy().view(np.uint64)))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH):
             out: list[tuple] = []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts"), strict=True):
-                words = (text or "").encode().split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
+            starts = batch.column("starts") if "starts" in batch.schema.names else pa.nulls(batch.num_rows)
+            for text, own_starts in zip(batch.column("text"), starts, strict=True):
+                words = (text.as_py() or "").encode().split()
+                left, kept = len(words), b" ".join(words)
+                if own_starts.is_valid:
+                    gone = np.zeros(len(words) + 1, np.int64)
+                    at = own_starts.values.to_numpy()
                     gone[at] += 1
                     gone[at + WINDOW] -= 1
-                    left = np.flatnonzero(np.cumsum(gone)[:-1] == 0).tolist()
-                    kept = b" ".join([words[i] for i in left])
-                else:
-                    left, kept = words, b" ".join(words)
-                out.append((len(words), len(words) - len(left), kept.decode(), hashlib.sha256(kept).hexdigest()))
+                    stay = np.flatnonzero(np.cumsum(gone)[:-1] == 0).tolist()
+                    left, kept = len(stay), b" ".join([words[i] for i in stay])
+                out.append((len(words), len(words) - left, kept.decode(), hashlib.sha256(kept).hexdigest()))
             made = [pa.array(c, pa.int64() if k < 2 else pa.string()) for k, c in enumerate(zip(*out, strict=True))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), *made], names=schema.names)
 
-    return joined.select(*own, "starts").mapInArrow(cut, schema)
+    # Only texts that may lose words are moved to their marks.  Each task filters in
+    # the Python worker that it has anyway.
+    moved = keyed.mapInArrow(lambda batches: (b.filter(marked(b)) for b in batches), keyed.schema)
+    changed = moved.join(marks.hint("shuffle_hash"), "_row", "left").select(*own, "starts").mapInArrow(cut, schema)
+    others = keyed.mapInArrow(lambda batches: cut(b.filter(pa.compute.invert(marked(b))) for b in batches), schema)
+    return changed.unionByName(others)

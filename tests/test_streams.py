@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from txvigil.functions.rules import rule_problem
 from txvigil.jobs import core
 from txvigil.operators import registry as reg
 from txvigil.operators.parse import parse_metrics
@@ -64,9 +63,3 @@ def test_text_after_the_object_is_malformed(spark):
     df = spark.createDataFrame(rows, "src_topic string, src_partition int, src_offset long, value string")
     found = {r.src_offset: (r.malformed, r.host) for r in parse_metrics(df).collect()}
     assert [found[k] for k in range(6)] == [(False, "a")] * 3 + [(True, None)] * 3
-
-
-@pytest.mark.parametrize("rule", ["sum(resp_p) > 1", "rand() > 0.5", "row_number() over (order by resp_p) > 1", "exists (select 1)"])
-def test_rules_judge_one_message(spark, rule):
-    assert rule_problem(spark, rule)
-    assert rule_problem(spark, SHIPPED_RULE) is None

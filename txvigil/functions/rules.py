@@ -32,8 +32,28 @@ class InvalidRule(ValueError):
     """A health rule that is not a boolean expression over the measures."""
 
 
-# Subqueries, and functions whose result changes from run to run.
-UNSTEADY = re.compile(r"\(\s*select\b|\b(rand|randn|random|uuid|shuffle|monotonically_increasing_id|spark_partition_id|now|current_timestamp)\s*\(", re.IGNORECASE)
+# What a rule may consist of, besides the measures and numbers.  Rules come from
+# settings, so everything else is refused: other functions could run code on the
+# cluster, read files or change their result from run to run.
+FUNCTIONS = frozenset({"abs", "ceil", "coalesce", "floor", "greatest", "if", "ifnull", "isnan", "isnotnull", "isnull", "least", "nullif", "nvl", "round"})
+KEYWORDS = frozenset({"and", "between", "case", "else", "end", "false", "in", "is", "not", "null", "or", "then", "true", "when"})
+_PART = re.compile(r"\s*(?:([0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?|\.[0-9]+)(?![\w.])|([A-Za-z_]\w*)(\s*\()?|<=>|<=|>=|<>|!=|[-+*/%<>=!(),])")
+
+
+def foreign_part(rule: str) -> str | None:
+    """The first part of a rule that is no measure, number, or listed function,
+    keyword or operator."""
+    at = 0
+    rule = rule.rstrip()
+    while at < len(rule):
+        part = _PART.match(rule, at)
+        if not part:
+            return rule[at:].strip()[:20]
+        name, called = (part[2] or "").lower(), bool(part[3])
+        if name and name not in KEYWORDS and name not in (FUNCTIONS if called else MEASURE_NAMES):
+            return part[0].strip()
+        at = part.end()
+    return None
 
 
 def normalize_rule(rule: str) -> str:
@@ -51,13 +71,11 @@ def rule_problem(spark: SparkSession, rule: str | None) -> str | None:
     hint = ""
     if "&&" in rule or "||" in rule:
         hint = " (write AND / OR instead of && / ||)"
-    if found := UNSTEADY.search(rule):
-        return f"not a rule over one message: {found[0].strip()}"
+    if foreign := foreign_part(rule):
+        return f"not allowed in a rule: {foreign}{hint}"
     probe = spark.createDataFrame([], MEASURE_SCHEMA)
     try:
         dtype = probe.select(F.expr(rule).alias("r")).schema["r"].dataType
-        if isinstance(dtype, T.BooleanType):
-            probe.where(rule).schema  # a filter takes no aggregate and no window function
     except Exception as exc:
         first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
         return f"not a valid expression over the measures: {first}{hint}"

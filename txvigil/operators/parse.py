@@ -26,20 +26,16 @@ MEASURES = (
 KEY_FIELDS = ("host", "spv", "intf")
 SOURCE_ID = ("src_topic", "src_partition", "src_offset")
 
-CORRUPT = "_corrupt_record"
-
 METRIC_TEXT_SCHEMA = T.StructType(
     [T.StructField("tsDate", T.StringType())]
     + [T.StructField(k, T.StringType()) for k in KEY_FIELDS]
     + [T.StructField(m, T.StringType()) for m in MEASURES]
-    + [T.StructField(CORRUPT, T.StringType())]
 )
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": CORRUPT,
 }
 
 
@@ -49,40 +45,27 @@ def message_time(ts_date: Column) -> Column:
     return F.when(ts_date.rlike(r"^[0-9]{14}$"), F.try_to_timestamp(ts_date, F.lit("yyyyMMddHHmmss")))
 
 
-def parse_json_once(
-    df: DataFrame,
-    text_col: str,
-    schema: T.DataType,
-    options: dict,
-    keep: tuple[str, ...],
-    require: Column | None = None,
-) -> DataFrame:
-    """Parse a JSON column exactly once into a struct column ``j``.
+def parse_single_value(df: DataFrame, text_col: str, schema: T.DataType, keep: tuple[str, ...]) -> DataFrame:
+    """The ``keep`` columns and ``j``: the text read as ``schema``, null unless the
+    whole text is one JSON value of that kind.
 
-    The parse runs inside a generator, which the optimizer does not inline
-    into later projections, so reading many fields does not repeat it.
-    Rows failing ``require`` get a null ``j`` without being parsed.
+    A JSON parser stops after the first value it can read.  The text is therefore
+    read as the first element of an array, before an element that names the text's
+    hash; anything but a single value breaks or shifts the two.  The parse runs
+    inside a generator, which the optimizer does not copy into later projections,
+    so reading many fields does not repeat it.
     """
-    parsed = F.from_json(F.col(text_col), schema, options)
-    if require is not None:
-        parsed = F.when(require, parsed)
-    return df.select(*[F.col(c) for c in keep], F.inline_outer(F.array(F.struct(parsed.alias("j")))))
-
-
-def parse_single_value(
-    df: DataFrame, text_col: str, schema: T.DataType, keep: tuple[str, ...], require: Column | None = None
-) -> DataFrame:
-    """Like ``parse_json_once``, with a null ``j`` unless the whole text is one
-    JSON value that fits ``schema``.
-
-    The parser stops after the first value.  Inside an object that goes on, text
-    after the value makes the whole malformed.
-    """
-    wrapped = df.withColumn("_whole", F.concat(F.lit('{"r":'), F.col(text_col), F.lit(',"end":1}')))
-    whole = T.StructType([T.StructField("r", schema), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
-    parsed = parse_json_once(wrapped, "_whole", whole, JSON_OPTIONS, keep, require)
-    single = F.col(f"j.{CORRUPT}").isNull() & (F.col("j.end") == 1)
-    return parsed.withColumn("j", F.when(single, F.col("j.r")))
+    mark = F.hex(F.xxhash64(text_col))
+    is_list, is_map = isinstance(schema, T.ArrayType), isinstance(schema, T.MapType)
+    name = "mark" if is_map else (schema.elementType if is_list else schema).fields[0].name
+    before, after = (f',[{{"{name}":"', '"}]]') if is_list else (f',{{"{name}":"', '"}]')
+    whole = F.concat(F.lit("["), F.col(text_col), F.lit(before), mark, F.lit(after))
+    read = F.from_json(whole, T.ArrayType(schema), JSON_OPTIONS)
+    parsed = df.select(*keep, mark.alias("_mark"), F.inline_outer(F.array(F.struct(read.alias("both")))))
+    last = F.get("both", F.lit(1))
+    found = (F.get(last, F.lit(0)) if is_list else last)[name].cast("string")
+    single = (F.size("both") == 2) & (found == F.col("_mark"))
+    return parsed.select(*keep, F.when(single, F.get("both", F.lit(0))).alias("j"))
 
 
 def _any(flags: list[Column]) -> Column:
@@ -109,8 +92,8 @@ def parse_metrics(records: DataFrame, value_col: str = "value", keep: tuple[str,
         measure_cols.append(F.when(~malformed, value).alias(m))
         bad_flags.append(bad)
     bad_measure = F.when(malformed, F.lit(False)).otherwise(F.coalesce(_any(bad_flags), F.lit(False)))
-    # A number with a fraction or exponent reads as 2.0260302010203E13.
-    digits = F.when(F.col("j.tsDate").rlike(r"^[0-9]\.[0-9]+E13$"), F.col("j.tsDate").try_cast("decimal(14,0)").cast("string"))
+    # A number with a fraction or an exponent reads as 2.0260302010203E13 or 12.0.
+    digits = F.when(F.col("j.tsDate").rlike(r"^[0-9]+\.(0|[0-9]+E[0-9]+)$"), F.col("j.tsDate").try_cast("decimal(38,0)").cast("string"))
     ts_date = F.when(~malformed, F.coalesce(digits, F.col("j.tsDate")))
     return parsed.select(
         *[F.col(c) for c in keep],
@@ -144,21 +127,12 @@ def parse_delimited(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     )
 
 
-READING_TEXT_SCHEMA = T.StructType(
-    [
-        T.StructField("time", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("type", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
 TELEMETRY_TEXT_SCHEMA = T.ArrayType(
     T.StructType(
         [
             T.StructField("deviceCode", T.StringType()),
             T.StructField("subDeviceId", T.StringType()),
-            T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("properties", T.MapType(T.StringType(), T.VariantType())),
         ]
     )
 )
@@ -167,12 +141,11 @@ TELEMETRY_COLUMNS = ("device_pos", "metric", "deviceid", "timestamp", "value", "
 
 
 def telemetry_devices(batches: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
-    """Parse telemetry payloads once into ``j`` (an array of device structs,
-    null when the payload is not a JSON array of objects).  Readings stay text,
-    so that a bad one does not spoil the others of its device."""
-    # A lone object would otherwise be read as a one-element array.
-    is_array = F.col(payload_col).rlike(r"^\s*\[")
-    return parse_single_value(batches, payload_col, TELEMETRY_TEXT_SCHEMA, keep, is_array)
+    """Parse telemetry payloads once into ``j`` (an array of device structs, null
+    when the payload is not a JSON array of objects).  Each reading is kept as it
+    was written, so that a bad one does not spoil the others of its device."""
+    parsed = parse_single_value(batches, payload_col, TELEMETRY_TEXT_SCHEMA, keep)
+    return parsed.withColumn("j", F.when(~F.exists("j", lambda device: device.isNull()), F.col("j")))
 
 
 def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
@@ -192,8 +165,7 @@ def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) ->
         F.col("d.subDeviceId").alias("sub_device"),
         F.explode(F.col("d.properties")).alias("metric", "reading"),
     )
-    fields = (*keep, "device_pos", "device_code", "sub_device", "metric")
-    per_metric = parse_json_once(per_metric, "reading", READING_TEXT_SCHEMA, {"mode": "PERMISSIVE"}, fields)
+    time_text, value_text, type_text, error_text = (F.try_variant_get("reading", f"$.{name}", "string") for name in ("time", "value", "type", "error"))
     sub = F.col("sub_device")
     deviceid = F.when(
         F.col("device_code").isNotNull(),
@@ -201,9 +173,7 @@ def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) ->
             F.col("device_code")
         ),
     )
-    value_text = F.col("j.value")
     value = F.when(value_text.isNull(), F.lit(0.0)).otherwise(lenient_double(value_text)[0])
-    time_text = F.col("j.time")
     millis = F.coalesce(
         F.when(F.trim(time_text).rlike(r"^[+-]?[0-9]+$"), F.trim(time_text).try_cast("bigint")),
         lenient_double(time_text)[0].try_cast("bigint"),
@@ -215,8 +185,8 @@ def explode_devices(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id",)) ->
         deviceid.alias("deviceid"),
         _div_toward_zero(millis, 1000).alias("timestamp"),
         value.alias("value"),
-        F.col("j.type").alias("type"),
-        F.col("j.error").alias("error"),
+        type_text.alias("type"),
+        error_text.alias("error"),
     )
 
 

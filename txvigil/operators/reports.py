@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txvigil.functions.numbers import lenient_double
-from txvigil.operators.parse import parse_json_once, parse_single_value
+from txvigil.operators.parse import parse_single_value
 
 REPORT_FIELDS = ("topic", "time", "institution", "system_code", "healthy_biz", "healthy_sys", "status", "faults")
 ARCHIVE_FIELDS = (
@@ -114,11 +114,11 @@ def flat_report_columns(prefix: str = "") -> list[Column]:
     ]
 
 
+STATUS_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("RV", "RS", "RD", "RR")])
 REPORT_TEXT_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("topic", "time", "institution", "system_code", "healthy_biz", "healthy_sys")]
-    + [T.StructField(c, T.StringType()) for c in ("status", "faults")]
+    [T.StructField(c, T.StringType()) for c in ("topic", "time", "institution", "system_code", "healthy_biz", "healthy_sys", "faults")]
+    + [T.StructField("status", STATUS_TEXT_SCHEMA)]
 )
-STATUS_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("RV", "RS", "RD", "RR")])
 
 
 def _integral(text: Column) -> Column:
@@ -143,13 +143,12 @@ def flatten_reports(feed: DataFrame, keep: tuple[str, ...], value_col: str = "va
     object leaves the other fields as they are.
     """
     parsed = parse_report_values(feed, keep, value_col).where(F.col("is_report"))
-    parsed = parse_json_once(parsed.withColumn("status", F.col("report.status")), "status", STATUS_TEXT_SCHEMA, {"mode": "PERMISSIVE"}, (*keep, "report"))
     return parsed.select(
         *[F.col(c) for c in keep],
         *[F.col(f"report.{c}").alias(c) for c in ("time", "institution", "system_code", "healthy_biz", "healthy_sys")],
-        _integral(F.col("j.RV")).alias("RV"),
-        lenient_double(F.col("j.RS"))[0].alias("RS"),
-        _integral(F.col("j.RD")).alias("RD"),
-        lenient_double(F.col("j.RR"))[0].alias("RR"),
+        _integral(F.col("report.status.RV")).alias("RV"),
+        lenient_double(F.col("report.status.RS"))[0].alias("RS"),
+        _integral(F.col("report.status.RD")).alias("RD"),
+        lenient_double(F.col("report.status.RR"))[0].alias("RR"),
         F.col("report.faults").alias("faults"),
     )

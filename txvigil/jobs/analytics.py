@@ -17,6 +17,7 @@ from txvigil.operators.parse import MEASURES, SOURCE_ID, parse_metrics
 from txvigil.plans import analytics as an
 from txvigil.plans import coverage
 from txvigil.plans import monitor as mon
+from txvigil.plans.fields import field_drift
 from txvigil.session import use_utc
 from txvigil.sources.tables import read_table
 
@@ -138,3 +139,9 @@ def volume_against_usual_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volume of each system beside its usual volume at that hour."""
     _, live = _inputs(spark, folder)
     return coverage.volume_against_usual(_reports(spark, folder), live, BUSINESS_FIRST_DAY, BUSINESS_LAST_DAY)
+
+
+def input_field_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and value types the raw messages carry, and since when."""
+    use_utc(spark)
+    return field_drift(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID))

@@ -15,9 +15,12 @@ from txvigil.operators.reports import (
     encode_report,
     flatten_reports,
     parse_report_values,
+    position_routes,
+    route_by_map,
 )
 from txvigil.plans import analytics as an
 from txvigil.plans import monitor as mon
+from txvigil.plans.reconcile import published_fields, reconcile
 from txvigil.session import fresh_dir, use_utc
 from txvigil.sinks import tables as sink_tables
 from txvigil.sinks import topics
@@ -61,6 +64,67 @@ def archive_reports_job(spark: SparkSession, folder: str, table_path: str | None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def expected_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that the landed input calls for, by ``source_ref``."""
+    use_utc(spark)
+    records = read_table(spark, folder, "metric_records", spread_by=SOURCE_ID)
+    live = reg.live_registry(read_table(spark, folder, "system_registry"))
+    return mon.monitor_reports(records, live).withColumn("source_ref", topics.source_ref()).drop(*SOURCE_ID)
+
+
+def reconcile_reports_job(spark: SparkSession, folder: str, out: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Published reports beside those the input calls for; missing ones are
+    published to their topics.
+
+    With the same ``out``, a rerun publishes none of them again.
+    """
+    out = out or fresh_dir(spark, "reconcile_reports")
+    found = reconcile(expected_reports(spark, folder), published_fields(_kept(spark, folder)))
+    path = fresh_dir(spark, "reconciled")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    missing = found.where(F.col("outcome") == "missing").select("source_ref", "report.*")
+    encoded = build_reports(missing, mon.DEFAULT_INSTITUTION, ("source_ref", "route")).select("source_ref", "route", encode_report().alias("value"))
+    topics.publish_once(topics.topic_records(encoded, keep=("source_ref",), source=F.col("source_ref")), out, bootstrap_servers)
+    return found.drop("report")
+
+
+def reroute_feed(kept: DataFrame, routes: DataFrame, default: str) -> DataFrame:
+    """Published records with the ``route`` that a map from system codes to topics
+    gives them, or the default; value and former topic are unchanged."""
+    parsed = parse_report_values(kept, ("source_ref", "out_topic", "value"))
+    coded = parsed.select("source_ref", "out_topic", F.col("report.system_code").alias("system_code"), "value")
+    return route_by_map(coded, routes, default).select("source_ref", "out_topic", "system_code", "route", "value")
+
+
+def reroute_feed_job(
+    spark: SparkSession, folder: str, routes: dict[str, str] | None = None, default: str | None = None,
+    out: str | None = None, bootstrap_servers: str | None = None,
+) -> DataFrame:
+    """Republish the report history by a map from system codes to topics.
+
+    Without ``routes``, each code of the live registry goes to its topic (with
+    several keys, to that of the last one).  The default topic is by default the
+    third of the registry's list.
+    """
+    registry = read_table(spark, folder, "system_registry")
+    if routes is None:
+        table = reg.build_registry(registry).groupBy("system_code").agg(F.max_by("topic", "ordinal").alias("route"))
+    else:
+        table = spark.createDataFrame(list(routes.items()), "system_code string, route string")
+    if default is None:
+        default = position_routes(reg.clean_registry(registry))[2][2]
+    routed = reroute_feed(_kept(spark, folder), table, default)
+    path = out or fresh_dir(spark, "rerouted")
+    records = topics.topic_records(routed, keep=("source_ref", "out_topic", "system_code"), source=F.col("source_ref"))
+    if bootstrap_servers:
+        topics.publish_kafka(records, bootstrap_servers)
+        return routed
+    topics.publish_folder(records, path)
+    back = topics.read_folder(spark, path, "source_ref string, out_topic string, system_code string")
+    return back.select("source_ref", "out_topic", "system_code", F.col("topic").alias("route"), "value")
+
+
 def feed_health_by_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Published reports per topic and day, as consumers see them."""
     kept = _kept(spark, folder)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txvigil.functions.rules import SHIPPED_RULE
 from txvigil.operators import registry as reg
+from txvigil.plans.files import LINE_ID, RefusedFiles, accepted_reports, assess_lines, file_verdicts
 from txvigil.session import fresh_dir, use_utc
 from txvigil.sources import landing as ld
 from txvigil.sources.tables import read_table
-from txvigil.streaming.landing import LANDED_REPORT_COLUMNS, LINE_ID, monitor_landed_lines, stream_landed_lines
+from txvigil.streaming.landing import LANDED_REPORT_COLUMNS, monitor_landed_lines, stream_landed_lines
 from txvigil.streaming.monitor import read_output
 
 
@@ -25,6 +26,30 @@ def landing_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
     return ld.landing_freshness(read_table(spark, folder, "landed_files"))
 
 
+def load_files_strict_job(spark: SparkSession, folder: str, out: str | None = None, must_be_complete: bool = False) -> DataFrame:
+    """The monitor over landed files, each taken whole or not at all.
+
+    Writes the reports of accepted files to ``out``/reports and the refused files,
+    with their first bad line, to ``out``/refused; returns a verdict on every file.
+    With ``must_be_complete``, a refused file ends the job with an error before any
+    report is written.
+    """
+    use_utc(spark)
+    out = out or fresh_dir(spark, "strict_files")
+    live = reg.live_registry(read_table(spark, folder, "system_registry"))
+    assessed = assess_lines(read_table(spark, folder, "landed_files", spread_by=LINE_ID), live)
+    assessed.write.parquet(f"{out}/lines")
+    assessed = spark.read.schema(assessed.schema).parquet(f"{out}/lines")
+    file_verdicts(assessed).write.parquet(f"{out}/files")
+    verdicts = spark.read.parquet(f"{out}/files")
+    refused = verdicts.where("not accepted")
+    refused.write.parquet(f"{out}/refused")
+    if must_be_complete and (first := refused.orderBy("file_path").first()):
+        raise RefusedFiles(f"{refused.count()} files refused; {first.file_path}, line {first.first_bad_line}: {first.reason}")
+    accepted_reports(assessed, verdicts).write.parquet(f"{out}/reports")
+    return verdicts
+
+
 def read_lines(spark: SparkSession, base: str, subdir: str = "/landing/txm/", name_glob: str = "part-*.json") -> DataFrame:
     """Lines of the matching files under ``base/subdir``, recursively."""
     return ld.read_lines(spark, base, subdir, name_glob)

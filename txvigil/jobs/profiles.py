@@ -12,6 +12,7 @@ from txvigil.operators import settings as st
 from txvigil.operators.health import indicator_columns, zero_flag
 from txvigil.operators.parse import SOURCE_ID, parse_metrics
 from txvigil.operators.reports import report_minute
+from txvigil.plans.profile_diff import profile_report_diff
 from txvigil.session import broadcast_if_small, use_utc
 from txvigil.sources.tables import read_table
 
@@ -72,7 +73,7 @@ def check_health_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     eff = _effective(spark, folder, mask=False)
     profiles = st.profile_values(eff, ("trigger_condition",)).select("profile_id", F.col("trigger_condition").alias("rule"))
     checks = rule_checks(spark, profiles)
-    return profiles.join(F.broadcast(checks), profiles["rule"].eqNullSafe(checks["rule"]), "left").select(
+    return profiles.join(broadcast_if_small(checks), profiles["rule"].eqNullSafe(checks["rule"]), "left").select(
         "profile_id", profiles["rule"], "valid", "problem", "usable_rule"
     )
 
@@ -85,6 +86,29 @@ def _rule_case(rules: list[tuple[int, str]]) -> Column:
     return out if out is not None else F.lit(None).cast("boolean")
 
 
+def usable_registry(settings_lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The registry rows of all profiles with usable lists and a usable rule, with
+    each profile's ``rule_id``, ``institution`` and ``source_topic``, and the rules."""
+    spark = settings_lines.sparkSession
+    eff = st.effective_settings(settings_lines, mask=False)
+    values = st.profile_values(eff, ("trigger_condition", "institution", "source_kafka_topic"))
+    checks = rule_checks(spark, values.select(F.col("trigger_condition").alias("rule")))
+    usable = checks.where(F.col("usable_rule").isNotNull()).select("rule", "usable_rule").collect()
+    rule_ids = spark.createDataFrame([(i, r["rule"]) for i, r in enumerate(usable)], "rule_id int, trigger_condition string")
+    profiles = values.join(broadcast_if_small(rule_ids), "trigger_condition").select(
+        "profile_id", "rule_id", "institution", F.col("source_kafka_topic").alias("source_topic")
+    )
+    return st.settings_registry(eff).join(profiles, "profile_id"), [r["usable_rule"] for r in usable]
+
+
+def profile_report_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that two usable profiles would report with another health, system
+    code or topic."""
+    use_utc(spark)
+    registry, rules = usable_registry(read_table(spark, folder, "monitor_settings"))
+    return profile_report_diff(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID), registry.cache(), rules)
+
+
 def monitor_all_profiles(records: DataFrame, settings_lines: DataFrame) -> DataFrame:
     """Reports for every profile with a usable registry and rule, in one job.
 
@@ -94,18 +118,9 @@ def monitor_all_profiles(records: DataFrame, settings_lines: DataFrame) -> DataF
     distinct rule texts.  A message matching several profiles yields one
     report per profile.
     """
-    spark = records.sparkSession
-    eff = st.effective_settings(settings_lines, mask=False)
-    registry = st.settings_registry(eff)
-    values = st.profile_values(eff, ("trigger_condition", "institution", "source_kafka_topic"))
-    checks = rule_checks(spark, values.select(F.col("trigger_condition").alias("rule")))
-    usable = [(i, r["usable_rule"], r["rule"]) for i, r in enumerate(checks.where(F.col("usable_rule").isNotNull()).collect())]
-    rule_ids = spark.createDataFrame([(i, raw) for i, _, raw in usable], "rule_id int, trigger_condition string")
-    profiles = values.join(F.broadcast(rule_ids), "trigger_condition").select(
-        "profile_id", "rule_id", "institution", F.col("source_kafka_topic").alias("source_topic")
-    )
+    registry, rules = usable_registry(settings_lines)
     reg_all = broadcast_if_small(
-        registry.join(profiles, "profile_id").select(
+        registry.select(
             "profile_id",
             "rule_id",
             "institution",
@@ -123,7 +138,7 @@ def monitor_all_profiles(records: DataFrame, settings_lines: DataFrame) -> DataF
         & (F.col("src_topic") == F.col("source_topic"))
     )
     matched = parsed.join(reg_all, cond).where(~F.col("bad_measure"))
-    healthy = F.when(_rule_case([(i, text) for i, text, _ in usable]), F.lit("true")).otherwise(F.lit("false"))
+    healthy = F.when(_rule_case(list(enumerate(rules))), F.lit("true")).otherwise(F.lit("false"))
     rv, rs, rd, rr = indicator_columns()
     reports = matched.select(
         "profile_id",

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from txvigil.functions.numbers import lenient_double
 from txvigil.operators.parse import parse_single_value
+from txvigil.session import broadcast_if_small
 
 REPORT_FIELDS = ("topic", "time", "institution", "system_code", "healthy_biz", "healthy_sys", "status", "faults")
 ARCHIVE_FIELDS = (
@@ -97,23 +98,6 @@ def encode_reports(reports: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return reports.select(*[F.col(c) for c in keep], encode_report().alias("value"))
 
 
-def flat_report_columns(prefix: str = "") -> list[Column]:
-    """Report fields with ``status`` flattened into RV, RS, RD, RR."""
-    p = prefix
-    return [
-        F.col(f"{p}topic").alias("topic"),
-        F.col(f"{p}time").alias("time"),
-        F.col(f"{p}institution").alias("institution"),
-        F.col(f"{p}system_code").alias("system_code"),
-        F.col(f"{p}healthy_biz").alias("healthy_biz"),
-        F.col(f"{p}healthy_sys").alias("healthy_sys"),
-        F.col(f"{p}status.RV").alias("RV"),
-        F.col(f"{p}status.RS").alias("RS"),
-        F.col(f"{p}status.RD").alias("RD"),
-        F.col(f"{p}status.RR").alias("RR"),
-    ]
-
-
 STATUS_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("RV", "RS", "RD", "RR")])
 REPORT_TEXT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("topic", "time", "institution", "system_code", "healthy_biz", "healthy_sys", "faults")]
@@ -133,22 +117,29 @@ def parse_report_values(feed: DataFrame, keep: tuple[str, ...], value_col: str =
     return parsed.select(*keep, F.col("j").alias("report"), F.col("j").isNotNull().alias("is_report"))
 
 
+def flat_report_fields() -> dict[str, Column]:
+    """Archive columns of a parsed ``report``, by name."""
+    fields = {c: F.col(f"report.{c}") for c in ("time", "institution", "system_code", "healthy_biz", "healthy_sys", "faults")}
+    fields |= {c: _integral(F.col(f"report.status.{c}")) for c in ("RV", "RD")}
+    return fields | {c: lenient_double(F.col(f"report.status.{c}"))[0] for c in ("RS", "RR")}
+
+
 def flatten_reports(feed: DataFrame, keep: tuple[str, ...], value_col: str = "value") -> DataFrame:
     """Ten-column archive rows from published report records.
 
-    Text fields are copied (null if absent); indicators come from ``status``
-    and are null when absent, not numeric or outside the column type;
+    Text fields are copied (null if absent); indicators come from the ``status``
+    object and are null when absent, not numeric or outside the column type;
     ``faults`` is re-encoded as compact JSON text.  Records whose value is not
     a JSON object give no row; ``topic`` is not kept.  A ``status`` that is no
     object leaves the other fields as they are.
     """
     parsed = parse_report_values(feed, keep, value_col).where(F.col("is_report"))
-    return parsed.select(
-        *[F.col(c) for c in keep],
-        *[F.col(f"report.{c}").alias(c) for c in ("time", "institution", "system_code", "healthy_biz", "healthy_sys")],
-        _integral(F.col("report.status.RV")).alias("RV"),
-        lenient_double(F.col("report.status.RS"))[0].alias("RS"),
-        _integral(F.col("report.status.RD")).alias("RD"),
-        lenient_double(F.col("report.status.RR"))[0].alias("RR"),
-        F.col("report.faults").alias("faults"),
-    )
+    fields = flat_report_fields()
+    return parsed.select(*keep, *(fields[c].alias(c) for c in ARCHIVE_FIELDS))
+
+
+def route_by_map(records: DataFrame, routes: DataFrame, default: str) -> DataFrame:
+    """``route``: the topic that ``routes`` (``system_code``, ``route``; one row for
+    each code) names for the record's system code, else ``default``."""
+    found = records.join(broadcast_if_small(routes.withColumnRenamed("route", "_route")), "system_code", "left")
+    return found.select(*records.columns, F.coalesce("_route", F.lit(default)).alias("route"))

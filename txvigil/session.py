@@ -17,6 +17,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Largest registry-like side the jobs broadcast without a shuffle join.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 200_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -51,11 +52,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast only when the side is proven small.
 
-    The row count is taken on the (usually cached) side; above the bound the
+    Rows and the bytes of their text are counted first; above a bound the
     frame is returned unchanged and the planner shuffles both sides instead.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes")).first()
+    return F.broadcast(df) if size.n <= max_rows and (size.bytes or 0) <= max_bytes else df

@@ -1,5 +1,7 @@
 """Streams over input that arrives as many files, out of broker-time order."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from txvigil.operators import registry as reg
 from txvigil.operators.parse import parse_metrics
 from txvigil.plans.monitor import DEFAULT_INSTITUTION
 from txvigil.functions.rules import SHIPPED_RULE
+from txvigil.operators.replays import with_source_identity
+from txvigil.sources.topic import kafka_source_options
 from txvigil.streaming import tables
+from txvigil.streaming.seen import RANGES, mark_repeated, merge_ranges, offset_ranges
 from txvigil.streaming.monitor import flat_report_stream, monitor_stream, read_output, read_topic_stream
 
 
@@ -63,3 +68,43 @@ def test_text_after_the_object_is_malformed(spark):
     df = spark.createDataFrame(rows, "src_topic string, src_partition int, src_offset long, value string")
     found = {r.src_offset: (r.malformed, r.host) for r in parse_metrics(df).collect()}
     assert [found[k] for k in range(6)] == [(False, "a")] * 3 + [(True, None)] * 3
+
+
+def test_log_accounts_for_every_row(spark, small, many_files, scratch):
+    live = reg.live_registry(spark.read.parquet(f"{small}/system_registry.parquet"))
+    for _ in range(2):
+        monitor_stream(spark, one_file_at_a_time(spark, many_files, "metric_records"), live, f"{scratch}/out", f"{scratch}/checkpoint")
+        log = read_output(spark, f"{scratch}/out", "log", numbered=True)
+        sums = log.agg(*(F.sum(c).alias(c) for c in log.columns), F.count("batch_id").alias("n")).first()
+        outcomes = {r.outcome: r["count"] for r in core.message_accounting_job(spark, small).groupBy("outcome").count().collect()}
+        assert {o: sums[f"n_{o}"] for o in outcomes} == outcomes
+        assert sums.n_rows == spark.read.parquet(f"{small}/metric_records.parquet").count() == sums.n_repeated + sum(outcomes.values())
+        assert sums.n_warnings == core.flag_zero_indicators_job(spark, small).count()
+        assert sums.n == 6
+    ranges = spark.read.parquet(f"{scratch}/checkpoint/seen/batch_id=5")
+    partitions = ranges.select("src_topic", "src_partition").distinct().count()
+    assert ranges.count() == partitions  # all offsets have arrived, so one range is left
+    assert not os.path.exists(f"{scratch}/checkpoint/seen/batch_id=3")
+
+
+def test_late_records_count_once(spark):
+    seen = merge_ranges(spark.createDataFrame([("t", 0, 0, 9), ("t", 0, 10, 12), ("t", 0, 20, 70_000), ("t", 1, 5, 5)], RANGES))
+    assert sorted(map(tuple, seen.collect())) == [("t", 0, 0, 12), ("t", 0, 20, 70_000), ("t", 1, 5, 5)]
+    rows = [(0, 12), (0, 13), (0, 13), (0, 19), (0, 65_536), (0, 70_001), (1, 4), (1, 5), (2, 5)]
+    records = spark.createDataFrame([("t", p, o, f"{k}") for k, (p, o) in enumerate(rows)], "src_topic string, src_partition int, src_offset bigint, value string")
+    marked = mark_repeated(records, seen, ("value",))
+    assert {r.value for r in marked.where("repeated").collect()} == {"0", "2", "4", "7"}
+    after = merge_ranges(seen.unionByName(offset_ranges(marked.where("not repeated"))))
+    assert sorted(map(tuple, after.collect())) == [("t", 0, 0, 13), ("t", 0, 19, 70_001), ("t", 1, 4, 5), ("t", 2, 5, 5)]
+
+
+def test_odd_references_count_once_each(spark):
+    feed = spark.createDataFrame([("t:0:5",), ("a:b:1:7",), ("free text",), ("t:0:" + "9" * 30,), (None,)], "source_ref string")
+    found = {r.source_ref: (r.src_topic, r.src_partition, r.src_offset) for r in with_source_identity(feed).collect()}
+    assert found == {"t:0:5": ("t", 0, 5), "a:b:1:7": ("a:b", 1, 7), "free text": ("free text", -1, 0), "t:0:" + "9" * 30: ("t:0:" + "9" * 30, -1, 0), None: ("", -1, 0)}
+
+
+def test_kafka_options():
+    options = kafka_source_options("b1:9092,b2:9092", "metrics", "latest", group="monitor")
+    assert options["subscribe"] == "metrics" and options["startingOffsets"] == "latest"
+    assert options["kafka.group.id"] == "monitor" and options["kafka.isolation.level"] == "read_committed"

@@ -1,14 +1,16 @@
 """Streaming jobs over a landing folder.
 
 The landed topic dumps are read as file streams, processed with an
-available-now trigger and checkpointed under the session's shared checkpoint
-folder; each job returns its output table read back.
+available-now trigger and checkpointed.  Each job returns its output table read
+back.  With the ``root`` of an earlier run it goes on where that one stopped;
+without one it starts anew under the session's shared checkpoint folder.
+:func:`run_monitor` is the standing job, from a broker's topic.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from txvigil.functions.rules import SHIPPED_RULE, check_rule
 from txvigil.operators import registry as reg
@@ -17,59 +19,93 @@ from txvigil.plans import monitor as mon
 from txvigil.session import fresh_dir, use_utc
 from txvigil.sinks.versions import read_version
 from txvigil.sources.tables import read_table, stream_table
+from txvigil.sources.topic import read_kafka_stream
 from txvigil.streaming import tables as st
 from txvigil.streaming.monitor import monitor_stream, read_output, read_topic_stream, flat_report_stream
 
 
-def read_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+def read_topic_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The input topic streamed once per source record, read back."""
     use_utc(spark)
-    root = fresh_dir(spark, "read_topic")
+    root = root or fresh_dir(spark, "read_topic")
     read_topic_stream(stream_table(spark, folder, "metric_records"), f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out").select(*SOURCE_ID, "broker_ts", "value")
 
 
-def monitor_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole monitor as a restartable stream; returns its report output."""
+def run_monitor(
+    spark: SparkSession,
+    registry: DataFrame,
+    root: str,
+    landed: str | None = None,
+    brokers: str | None = None,
+    topic: str | None = None,
+    group: str | None = None,
+    starting_offsets: str = "earliest",
+    every: str | None = None,
+    rule: str = SHIPPED_RULE,
+    institution: str = mon.DEFAULT_INSTITUTION,
+) -> None:
+    """The monitor over a topic: from ``brokers``, to which reports also go, or from
+    a folder of ``landed`` tables.
+
+    Outputs and checkpoint lie under ``root``; a restart with the same one goes on
+    where the last run stopped.  With ``every`` it runs until it is stopped.
+    """
     use_utc(spark)
-    check_rule(spark, SHIPPED_RULE)
-    live = reg.live_registry(read_table(spark, folder, "system_registry"))
-    root = fresh_dir(spark, "monitor_stream")
-    monitor_stream(spark, stream_table(spark, folder, "metric_records"), live, f"{root}/out", f"{root}/checkpoint")
+    check_rule(spark, rule)
+    if brokers:
+        records = read_kafka_stream(spark, brokers, topic, starting_offsets=starting_offsets, group=group)
+    else:
+        records = stream_table(spark, landed, "metric_records")
+    monitor_stream(
+        spark, records, reg.live_registry(registry), f"{root}/out", f"{root}/checkpoint", rule, institution,
+        bootstrap_servers=brokers, name="monitor", every=every,
+    )
+
+
+def monitor_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The whole monitor as a restartable stream; returns its report output."""
+    root = root or fresh_dir(spark, "monitor_stream")
+    run_monitor(spark, read_table(spark, folder, "system_registry"), root, landed=folder)
     return read_output(spark, f"{root}/out", "reports").select(*SOURCE_ID, *mon.FLAT_REPORT_COLUMNS)
 
 
-def dedup_report_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def monitor_run_log_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """What each batch of the monitor read, reported, rejected and warned about."""
+    root = root or fresh_dir(spark, "monitor_run_log")
+    run_monitor(spark, read_table(spark, folder, "system_registry"), root, landed=folder)
+    log = read_output(spark, f"{root}/out", "log", numbered=True)
+    return log.select(F.col("batch_id").cast("bigint").alias("batch_id"), *(c for c in log.columns if c != "batch_id"))
+
+
+def dedup_report_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Report records streamed without replays, read back."""
     use_utc(spark)
-    root = fresh_dir(spark, "dedup_reports")
+    root = root or fresh_dir(spark, "dedup_reports")
     st.dedup_report_stream(stream_table(spark, folder, "report_feed"), f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out").select(
         "out_topic", "out_partition", "out_offset", "broker_ts", "source_ref", "value"
     )
 
 
-def _report_stream(spark: SparkSession, folder: str, once_each: bool = True) -> DataFrame:
+def _report_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     check_rule(spark, SHIPPED_RULE)
     live = reg.live_registry(read_table(spark, folder, "system_registry"))
     records = stream_table(spark, folder, "metric_records")
-    return flat_report_stream(records, live, SHIPPED_RULE, mon.DEFAULT_INSTITUTION, once_each)
+    return flat_report_stream(records, live, SHIPPED_RULE, mon.DEFAULT_INSTITUTION)
 
 
-def latest_status_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+def latest_status_upsert_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current-status table per system maintained from the report stream."""
-    root = fresh_dir(spark, "latest_status")
-    st.status_upsert(_report_stream(spark, folder, once_each=False), f"{root}/table", f"{root}/checkpoint")
+    root = root or fresh_dir(spark, "latest_status")
+    st.status_upsert(_report_stream(spark, folder), f"{root}/table", f"{root}/checkpoint")
     current = read_version(spark, f"{root}/table")
     return current.select(*st.STATUS_COLUMNS)
 
 
-def health_windows_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def health_windows_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Five-minute health windows per system maintained from the report stream."""
-    root = fresh_dir(spark, "health_windows")
+    root = root or fresh_dir(spark, "health_windows")
     st.health_windows(_report_stream(spark, folder), f"{root}/partials", f"{root}/checkpoint")
     return st.read_health_windows(spark, f"{root}/partials")
-
-
-

@@ -29,7 +29,14 @@ def drop_replays(feed: DataFrame, ref_col: str = "source_ref") -> DataFrame:
     return kept.select(ref_col, *[F.col(f"k.{c}").alias(c) for c in (*OUT_ID, "broker_ts", "value")], "n_copies")
 
 
-def dedup_stream(feed: DataFrame, ref_col: str = "source_ref") -> DataFrame:
-    """Streaming replay removal: the first copy of each ``source_ref`` to arrive
-    is kept, however late.  The references seen stay in the state store."""
-    return feed.dropDuplicates([ref_col])
+def with_source_identity(feed: DataFrame, ref_col: str = "source_ref") -> DataFrame:
+    """Add the source record's topic, partition and offset, read from its reference.
+    Any other reference counts as a topic of its own."""
+    part = r"^(.*):([0-9]{1,9}):([0-9]{1,18})$"
+    ref = F.col(ref_col)
+    known = ref.rlike(part)
+    return feed.withColumns({
+        "src_topic": F.when(known, F.regexp_extract(ref, part, 1)).otherwise(F.coalesce(ref, F.lit(""))),
+        "src_partition": F.when(known, F.regexp_extract(ref, part, 2).try_cast("int")).otherwise(-1),
+        "src_offset": F.when(known, F.regexp_extract(ref, part, 3).try_cast("bigint")).otherwise(0),
+    })

@@ -108,24 +108,27 @@ def monitor_reports(
     return flat.dropDuplicates(list(SOURCE_ID)).select(*keep, *FLAT_REPORT_COLUMNS, "event_time")
 
 
-def assessed_records(
+def assess(
     records: DataFrame,
     live: DataFrame,
     rule: str | Column = SHIPPED_RULE,
     institution: str = DEFAULT_INSTITUTION,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Every distinct source record with its outcome, rejection reason, report
-    columns (reported rows) and raw text (rejected and flagged rows only)."""
+    """Every record with its outcome, rejection reason, report columns (reported
+    rows) and raw text (rejected and flagged rows only).  Copies stay."""
     keep = SOURCE_ID + tuple(extra) + ("value",)
     c = classify(records, live, keep)
     reported = F.col("outcome") == REPORTED
     cols = [F.when(reported, v).alias(k) for k, v in report_values(rule, institution).items()]
     out = c.select(*[F.col(k) for k in SOURCE_ID + tuple(extra)], "outcome", "reason", "event_time", *cols, "value")
-    flagged = reported & zero_flag()
-    out = out.withColumn("zero_flag", F.when(reported, flagged))
-    out = out.withColumn("raw", F.when((F.col("outcome") == REJECTED) | F.col("zero_flag"), F.col("value"))).drop("value")
-    return out.dropDuplicates(list(SOURCE_ID))
+    out = out.withColumn("zero_flag", F.when(reported, zero_flag()))
+    return out.withColumn("raw", F.when((F.col("outcome") == REJECTED) | F.col("zero_flag"), F.col("value"))).drop("value")
+
+
+def assessed_records(records: DataFrame, live: DataFrame, *args, **kw) -> DataFrame:
+    """:func:`assess` for every distinct source record."""
+    return assess(records, live, *args, **kw).dropDuplicates(list(SOURCE_ID))
 
 
 def rejected_records(records: DataFrame, live: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -16,10 +16,11 @@ RECORD_COLUMNS = (*SOURCE_ID, "broker_ts", "value")
 
 
 def kafka_source_options(
-    bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", extra: dict[str, str] | None = None
+    bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", group: str | None = None, extra: dict[str, str] | None = None
 ) -> dict[str, str]:
     """Consumer options: committed records only; the query checkpoint, not
-    the consumer group, holds the offsets."""
+    the consumer group, holds the offsets.  ``group`` names the consumers to a
+    broker that grants access by group."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -27,6 +28,8 @@ def kafka_source_options(
         "kafka.isolation.level": "read_committed",
         "failOnDataLoss": "true",
     }
+    if group:
+        opts["kafka.group.id"] = group
     opts.update(extra or {})
     return opts
 
@@ -45,23 +48,3 @@ def kafka_records(frame: DataFrame) -> DataFrame:
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **kw) -> DataFrame:
     reader = spark.readStream.format("kafka").options(**kafka_source_options(bootstrap_servers, topic, **kw))
     return kafka_records(reader.load())
-
-
-def distinct_in_stream(records: DataFrame) -> DataFrame:
-    """Keep the first copy of each source identity in a stream.
-
-    A landed dump can hold a record twice.  No watermark applies, so a record is
-    never dropped for lateness; the identities seen are kept on disk, in RocksDB,
-    and grow with the input.  A Kafka source needs no such step: its checkpointed
-    offsets deliver each record once.
-    """
-    keep_state_on_disk(records.sparkSession)
-    return records.dropDuplicates(list(SOURCE_ID))
-
-
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Use the RocksDB state store for streaming queries started from now on."""
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )

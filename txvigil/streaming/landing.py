@@ -15,7 +15,7 @@ from txvigil.functions.rules import SHIPPED_RULE, check_rule
 from txvigil.plans import monitor as mon
 from txvigil.plans.files import LINE_ID
 from txvigil.sources.landing import _relative, split_lines
-from txvigil.streaming.monitor import batch_dir, run_available
+from txvigil.streaming.batches import batch_dir, run_available
 
 LANDED_REPORT_COLUMNS = ("route", "time", "system_code", "healthy_biz", "RV", "RS", "RD", "RR")
 

@@ -12,8 +12,6 @@ other: no watermark applies.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,37 +21,22 @@ from txvigil.operators.reports import build_reports, encode_report
 from txvigil.plans import monitor as mon
 from txvigil.sinks import topics
 from txvigil.sinks.monitor import write_tables
-from txvigil.sources.topic import distinct_in_stream
-
-BatchFn = Callable[[DataFrame, int], None]
-
-
-def batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+from txvigil.sources.topic import RECORD_COLUMNS
+from txvigil.streaming.batches import batch_dir
+from txvigil.streaming.seen import run_once_each
 
+def flat_report_stream(records: DataFrame, live: DataFrame, rule: str, institution: str) -> DataFrame:
+    """Flat reports of a record stream, copies included."""
+    reported = mon.classify(records, live, SOURCE_ID + ("broker_ts",)).where(F.col("outcome") == mon.REPORTED)
+    return mon.flat_reports(reported, rule, institution, SOURCE_ID + ("broker_ts", "event_time"))
 
-def run_available(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str | None = None, every: str | None = None) -> None:
-    """Process the stream through ``fn``; a restart with the same checkpoint
-    resumes after the last committed batch.
 
-    Without ``every`` it stops when the available input is done.  With a
-    processing time such as ``5 seconds`` it starts a batch that often and runs
-    until it is stopped.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
-
-
-def flat_report_stream(records: DataFrame, live: DataFrame, rule: str, institution: str, once_each: bool = True) -> DataFrame:
-    """Flat reports of a record stream.  With ``once_each``, a record that landed
-    twice is reported once; a consumer that copies cannot change needs no such
-    state."""
-    once = distinct_in_stream(records) if once_each else records
-    reported = mon.classify(once, live, SOURCE_ID + ("broker_ts",)).where(F.col("outcome") == mon.REPORTED)
-    return mon.flat_reports(reported, rule, institution, SOURCE_ID + ("broker_ts", "event_time"))
+def batch_log(marked: DataFrame) -> DataFrame:
+    """One row that accounts for a batch of assessed records, none if it is empty."""
+    new = ~F.col("repeated")
+    counts = {f"n_{outcome}": F.count_if(new & (F.col("outcome") == outcome)) for outcome in (mon.REPORTED, mon.UNREGISTERED, mon.REJECTED)}
+    counts = {"n_rows": F.count(F.lit(1)), "n_repeated": F.count_if("repeated"), **counts, "n_warnings": F.count_if(new & F.col("zero_flag"))}
+    return marked.agg(*(c.alias(k) for k, c in counts.items())).where("n_rows > 0")
 
 
 def monitor_stream(
@@ -65,53 +48,51 @@ def monitor_stream(
     rule: str = SHIPPED_RULE,
     institution: str = mon.DEFAULT_INSTITUTION,
     bootstrap_servers: str | None = None,
-    landed: bool = True,
     name: str | None = None,
     every: str | None = None,
 ) -> None:
     """Run the monitor over a record stream, until the available input is done or,
-    with ``every``, as a standing query (see :func:`run_available`).
-
-    ``landed`` says that a record may arrive twice, as in a landed dump; a Kafka
-    source delivers each once and needs no state for it.
+    with ``every``, as a standing query (see :func:`txvigil.streaming.batches.run_available`).
 
     Outputs under ``out_root``: ``reports`` (flat, with route and zero flag),
     ``rejects`` (raw text and reason), ``warnings`` (zero-indicator reports
-    with raw text) and ``topics`` (encoded records per route topic, when no
-    Kafka broker is given).  The rule is checked before the stream starts.
+    with raw text), ``log`` (one row of counts for each batch) and ``topics``
+    (encoded records per route topic, when no Kafka broker is given).  The rule is
+    checked before the stream starts.
     """
     check_rule(spark, rule)
-    once = distinct_in_stream(records) if landed else records
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        assessed = mon.assessed_records(batch, live, rule, institution, extra=("broker_ts",)).persist()
-        reported = assessed.where(F.col("outcome") == mon.REPORTED)
+    def process(marked: DataFrame, batch_id: int) -> None:
+        assessed = marked.where("not repeated")
         write_tables(assessed, lambda table: batch_dir(f"{out_root}/{table}", batch_id), "overwrite")
-        nested = build_reports(reported, institution, SOURCE_ID + ("route",))
+        nested = build_reports(assessed.where(F.col("outcome") == mon.REPORTED), institution, SOURCE_ID + ("route",))
         records_out = topics.topic_records(nested.select(*SOURCE_ID, "route", encode_report().alias("value")))
         if bootstrap_servers:
             topics.publish_kafka(records_out, bootstrap_servers)
         else:
             topics.publish_folder(records_out, batch_dir(f"{out_root}/topics", batch_id))
-        assessed.unpersist()
+        batch_log(marked).write.mode("overwrite").parquet(batch_dir(f"{out_root}/log", batch_id))
+
+    run_once_each(mon.assess(records, live, rule, institution, extra=("broker_ts",)), process, checkpoint, name=name, every=every)
+
+
+def read_output(spark: SparkSession, out_root: str, name: str, numbered: bool = False) -> DataFrame:
+    """An output of :func:`monitor_stream` across all batches, with ``batch_id`` if
+    ``numbered``."""
+    found = spark.read.option("basePath", f"{out_root}/{name}").parquet(f"{out_root}/{name}/batch_id=*")
+    return found if numbered else found.drop("batch_id")
+
 
-    run_available(once, process, checkpoint, name, every)
+def land_new(stream: DataFrame, out: str, checkpoint: str, columns: tuple[str, ...], order: tuple[str, ...] = ()) -> None:
+    """Land the ``columns`` of every record that was not seen before, in a folder for
+    each batch under ``out``."""
 
+    def land(marked: DataFrame, batch_id: int) -> None:
+        marked.where("not repeated").select(*columns).write.mode("overwrite").parquet(batch_dir(out, batch_id))
 
-def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """An output of :func:`monitor_stream` across all batches."""
-    return spark.read.option("basePath", f"{out_root}/{name}").parquet(f"{out_root}/{name}/batch_id=*").drop("batch_id")
+    run_once_each(stream, land, checkpoint, order)
 
 
 def read_topic_stream(records: DataFrame, out: str, checkpoint: str) -> None:
-    """Land the input topic's records once each, with their identity, into a
-    Parquet folder through Spark's exactly-once file sink."""
-    once = distinct_in_stream(records).select(*SOURCE_ID, "broker_ts", "value")
-    (
-        once.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    """Land the input topic's records once each, with their identity."""
+    land_new(records, out, checkpoint, RECORD_COLUMNS)

@@ -14,26 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txvigil.operators.parse import SOURCE_ID
-from txvigil.operators.replays import dedup_stream
+from txvigil.operators.replays import OUT_ID, with_source_identity
 from txvigil.sinks.versions import read_version, write_version
-from txvigil.sources.topic import keep_state_on_disk
-from txvigil.streaming.monitor import batch_dir, run_available
+from txvigil.streaming.batches import batch_dir, run_available
+from txvigil.streaming.monitor import land_new
+from txvigil.streaming.seen import run_once_each
 
 STATUS_COLUMNS = ("system_code", "time", "healthy_biz", "RV", "RS", "RD", "RR", *SOURCE_ID)
 
 
 def dedup_report_stream(feed: DataFrame, out: str, checkpoint: str) -> None:
-    """Land report records without replays through the exactly-once file sink."""
-    keep_state_on_disk(feed.sparkSession)
-    (
-        dedup_stream(feed)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    """Land report records without replays: of each source record, the first report
+    to arrive and, within a batch, the earliest."""
+    land_new(with_source_identity(feed), out, checkpoint, tuple(feed.columns), order=("broker_ts", *OUT_ID))
 
 
 def newest_per_system(reports: DataFrame) -> DataFrame:
@@ -76,9 +69,9 @@ def health_windows(reports: DataFrame, partials_root: str, checkpoint: str) -> N
     batch id); no report is dropped for lateness."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        window_partials(batch).write.mode("overwrite").parquet(batch_dir(partials_root, batch_id))
+        window_partials(batch.where("not repeated")).write.mode("overwrite").parquet(batch_dir(partials_root, batch_id))
 
-    run_available(reports, append, checkpoint)
+    run_once_each(reports, append, checkpoint)
 
 
 def read_health_windows(spark: SparkSession, partials_root: str) -> DataFrame:

@@ -174,9 +174,28 @@ def test_folder_jobs(spark, scratch):
         + [("/landing/txm/feed=a/dt=2", x) for x in ("c1", "d1", "d2", "e1")]
     )
     assert os.path.exists(scratch + "/landing/txm/feed=a/dt=1/part-000-00001.json")
+    assert sorted(os.listdir(f"{out}/landing/txm/feed=a")) == ["dt=1", "dt=2"]
+    assert all(len([f for f in os.listdir(f"{out}/landing/txm/feed=a/{d}") if f[0] != "."]) <= 4 for d in ("dt=1", "dt=2"))
     try:
         landing.compact_files(spark, scratch, out=out)
         raised = False
     except Exception:
         raised = True
     assert raised
+
+
+def test_large_files_are_numbered_across_splits(spark, scratch):
+    """Made-up files of many lines, read in splits of about 1,000 bytes."""
+    files = {f"/in/{name}.txt": ([f"{name}{k}" * (k % 7) for k in range(n)], 1_700_000_000) for name, n in (("a", 3000), ("b", 1), ("c", 900))}
+    _write_tree(scratch, files)
+    wanted = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        found = landing.read_lines(spark, scratch, "/in/", "*.txt")
+        assert found.rdd.getNumPartitions() > 10
+        rows = sorted((r.file_path, r.line_no, r.line) for r in found.collect())
+    finally:
+        for key in wanted:
+            spark.conf.unset(key)
+    assert rows == [(path, k, line) for path, (lines, _) in files.items() for k, line in enumerate(lines)]

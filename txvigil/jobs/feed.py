@@ -24,6 +24,7 @@ from txvigil.plans.reconcile import published_fields, reconcile
 from txvigil.session import fresh_dir, use_utc
 from txvigil.sinks import tables as sink_tables
 from txvigil.sinks import topics
+from txvigil.sinks.versions import next_version
 from txvigil.sources.tables import read_table
 
 
@@ -189,19 +190,22 @@ def write_topics_job(spark: SparkSession, folder: str, bootstrap_servers: str |
 REPORT_FOLDER_SCHEMA = "src_topic string, src_partition int, src_offset bigint, value string, route string, day string"
 
 
-def write_report_folders(encoded: DataFrame, path: str) -> None:
+def write_report_folders(encoded: DataFrame, path: str) -> str:
     """Write reports as JSON lines under ``route=…/day=…`` folders; a report
-    without a time goes to the default (unknown day) folder.  The whole output
-    is replaced, so a rerun never adds rows."""
+    without a time goes to the default (unknown day) folder.
+
+    The output is the next version under ``path``.  Readers take the newest complete
+    one, so they never see a part, and a rerun never adds rows.  Returns its folder.
+    """
     out = encoded.select(*SOURCE_ID, "value", "route", an.report_day().alias("day"))
-    out.write.mode("overwrite").partitionBy("route", "day").json(path)
+    part = F.pmod(F.xxhash64(*SOURCE_ID), F.lit(topics.FILES_PER_TOPIC))
+    version = next_version(encoded.sparkSession, path)
+    out.repartition("route", "day", part).write.partitionBy("route", "day").json(version)
+    return version
 
 
 def write_report_folders_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Report feed written per destination and day, read back."""
-    target = path or fresh_dir(spark, "report_folders")
-    encoded = _encoded_with_route(spark, folder)
-    write_report_folders(encoded, target)
-    back = spark.read.schema(REPORT_FOLDER_SCHEMA).json(target)
+    version = write_report_folders(_encoded_with_route(spark, folder), path or fresh_dir(spark, "report_folders"))
+    back = spark.read.schema(REPORT_FOLDER_SCHEMA).json(version)
     return back.select(*SOURCE_ID, "route", "day", "value")
-

@@ -55,20 +55,19 @@ def read_lines(spark: SparkSession, base: str, subdir: str = "/landing/txm/", na
     return ld.read_lines(spark, base, subdir, name_glob)
 
 
-def latest_snapshot(spark: SparkSession, base: str, subdir: str = "/landing/") -> DataFrame:
+def latest_snapshot(spark: SparkSession, base: str, subdir: str = "") -> DataFrame:
     """Lines of the newest non-empty file of each landing directory."""
     use_utc(spark)
-    return ld.latest_snapshot(ld.landed_files(spark, base, subdir))
+    return ld.latest_snapshot(spark, base, subdir)
 
 
 def compact_files(
-    spark: SparkSession, base: str, subdir: str = "/landing/", out: str | None = None, files_per_dir: int = 4
+    spark: SparkSession, base: str, subdir: str = "", out: str | None = None, files_per_dir: int = 4
 ) -> DataFrame:
     """Each landing directory rewritten as at most ``files_per_dir`` files in a
     new folder; returns the written lines with their directory."""
     target = out or fresh_dir(spark, "compacted")
-    lines = ld.split_lines(ld.landed_files(spark, base, subdir), keep=("file_path", "directory"))
-    ld.compact_directories(lines, target, files_per_dir)
+    ld.compact_directories(ld.read_lines(spark, base, subdir), target, files_per_dir)
     return ld.read_compacted(spark, target)
 
 

@@ -9,24 +9,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txvigil.sinks.files import matching_names
 
-def _numbers(spark: SparkSession, root: str, pattern: str) -> list[int]:
-    """Version numbers of the folders under ``root`` that match ``pattern``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{pattern}")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    names = [part for f in found or [] for part in f.getPath().toString().split("/") if part.startswith("v=")]
-    return sorted(int(name[2:]) for name in names)
+
+def _numbers(spark: SparkSession, pattern: str) -> list[int]:
+    """Version numbers of the folders that match ``pattern``."""
+    return sorted(int(part[2:]) for name in matching_names(spark, pattern) for part in name.split("/") if part.startswith("v="))
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version, or None if there is none."""
+    done = _numbers(spark, f"{root}/v=*/_SUCCESS")
+    return f"{root}/v={done[-1]}" if done else None
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """A folder for the version after all that were begun."""
+    return f"{root}/v={max(_numbers(spark, f'{root}/v=*'), default=-1) + 1}"
 
 
 def read_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version, or None if there is none."""
-    done = _numbers(spark, root, "v=*/_SUCCESS")
-    return spark.read.parquet(f"{root}/v={done[-1]}") if done else None
+    path = newest_version(spark, root)
+    return path and spark.read.parquet(path)
 
 
 def write_version(table: DataFrame, root: str) -> DataFrame:
     """Write ``table`` as the next version and read it back."""
     spark = table.sparkSession
-    path = f"{root}/v={max(_numbers(spark, root, 'v=*'), default=-1) + 1}"
+    path = next_version(spark, root)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)

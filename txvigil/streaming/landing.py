@@ -1,8 +1,7 @@
 """The monitor over JSON-lines files landing in folders, as a file stream.
 
 Files are picked up once each (the checkpoint records processed files), read
-whole with an explicit text schema, split into lines and judged like topic
-messages.  Each line is identified by its file and 0-based line number, so
+with an explicit text schema and judged line by line like topic messages.  Each line is identified by its file and 0-based line number, so
 identical lines in different files give separate reports.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from txvigil.functions.rules import SHIPPED_RULE, check_rule
 from txvigil.plans import monitor as mon
 from txvigil.plans.files import LINE_ID
-from txvigil.sources.landing import _relative, split_lines
+from txvigil.sources.landing import number_lines, placed_lines, text_options
 from txvigil.streaming.batches import batch_dir, run_available
 
 LANDED_REPORT_COLUMNS = ("route", "time", "system_code", "healthy_biz", "RV", "RS", "RD", "RR")
@@ -22,19 +21,11 @@ LANDED_REPORT_COLUMNS = ("route", "time", "system_code", "healthy_biz", "RV", "R
 
 def stream_landed_lines(spark: SparkSession, base: str, subdir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of lines of files landing under ``base/subdir`` (recursively;
-    names starting with ``_`` or ``.`` are skipped)."""
-    reader = (
-        spark.readStream.format("text")
-        .schema("value string")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-    )
+    names starting with ``_`` or ``.`` are skipped), not yet numbered."""
+    reader = spark.readStream.format("text").schema("value string").options(**text_options())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{base.rstrip('/')}/{subdir.lstrip('/')}").select(
-        _relative(F.col("_metadata.file_path"), base).alias("file_path"), F.col("value").alias("content")
-    )
-    return split_lines(files, keep=("file_path",))
+    return placed_lines(reader.load(f"{base.rstrip('/')}/{subdir.lstrip('/')}"), base)
 
 
 def monitor_landed_lines(
@@ -46,7 +37,7 @@ def monitor_landed_lines(
     check_rule(lines.sparkSession, rule)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        c = mon.classify(batch.withColumnRenamed("line", "value"), live, keep=LINE_ID + ("value",)).persist()
+        c = mon.classify(number_lines(batch).withColumnRenamed("line", "value"), live, keep=LINE_ID + ("value",)).persist()
         reported = c.where(F.col("outcome") == mon.REPORTED)
         values = mon.report_values(rule, institution)
         reported.select(*LINE_ID, *[values[k].alias(k) for k in LANDED_REPORT_COLUMNS]).write.mode("overwrite").parquet(

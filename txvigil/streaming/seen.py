@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txvigil.operators.parse import SOURCE_ID
+from txvigil.sinks.files import LastFolders, matching_names
 from txvigil.streaming.batches import BatchFn, batch_dir, run_available
 
 BLOCK = 1 << 16  # offsets that one task compares, so that a large partition is shared out
@@ -52,15 +53,9 @@ def mark_repeated(records: DataFrame, seen: DataFrame, order: tuple[str, ...] =
     return marked.where("_known is null").select(*records.columns, "repeated")
 
 
-def _hadoop(spark: SparkSession, path: str):
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _seen_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """The ranges as they were before a batch, also when that batch runs again."""
-    pattern, files = _hadoop(spark, f"{root}/batch_id=*/_SUCCESS")
-    ids = [int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(pattern) or []]
+    ids = [int(path.split("/")[-2].split("=")[1]) for path in matching_names(spark, f"{root}/batch_id=*/_SUCCESS")]
     last = max((i for i in ids if i < batch_id), default=None)
     return spark.createDataFrame([], RANGES) if last is None else spark.read.schema(RANGES).parquet(batch_dir(root, last))
 
@@ -75,7 +70,7 @@ def run_once_each(
     the last two that this run wrote stay.  A batch that runs again after a failure
     starts from the same ranges and so gives the same result.
     """
-    root, written = f"{checkpoint}/seen", []
+    root, last = f"{checkpoint}/seen", LastFolders(stream.sparkSession)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -84,9 +79,6 @@ def run_once_each(
         fn(marked, batch_id)
         merge_ranges(seen.unionByName(offset_ranges(marked.where("not repeated")))).coalesce(1).write.mode("overwrite").parquet(batch_dir(root, batch_id))
         marked.unpersist()
-        written.append(batch_dir(root, batch_id))
-        if len(written) > 2:
-            old, files = _hadoop(spark, written.pop(0))
-            files.delete(old, True)
+        last.wrote(batch_dir(root, batch_id))
 
     run_available(stream, process, checkpoint, name, every)

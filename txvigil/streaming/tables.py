@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from txvigil.operators.parse import SOURCE_ID
 from txvigil.operators.replays import OUT_ID, with_source_identity
-from txvigil.sinks.versions import read_version, write_version
+from txvigil.sinks.files import LastFolders
+from txvigil.sinks.versions import next_version, read_version
 from txvigil.streaming.batches import batch_dir, run_available
 from txvigil.streaming.monitor import land_new
 from txvigil.streaming.seen import run_once_each
@@ -40,12 +41,15 @@ def newest_per_system(reports: DataFrame) -> DataFrame:
 def status_upsert(reports: DataFrame, table_root: str, checkpoint: str) -> None:
     """Maintain the current-status table from a stream of flat reports."""
     spark = reports.sparkSession
+    last = LastFolders(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = newest_per_system(batch.select(*STATUS_COLUMNS))
         current = read_version(spark, table_root)
         merged = incoming if current is None else newest_per_system(current.select(*STATUS_COLUMNS).unionByName(incoming))
-        write_version(merged, table_root)
+        path = next_version(spark, table_root)
+        merged.write.parquet(path)
+        last.wrote(path)
 
     run_available(reports, merge, checkpoint)
 

@@ -65,9 +65,9 @@ FEED = [
 ]
 
 LANDED = [
-    ("/landing/x/part-0.json", 0, message("host-a", "20260302100000")),
+    ("/landing/x/part-0.json", 0, message("host-a", "20260302103000")),
     ("/landing/x/part-0.json", 1, message("host-x", "20260302100000", resp_p="abc")),
-    ("/landing/x/part-1.json", 0, message("host-a", "20260302100000")),
+    ("/landing/x/part-1.json", 0, message("host-a", "20260302103000")),
     ("/landing/x/part-1.json", 1, " "),
     ("/landing/x/part-1.json", 2, message("host-a", "20260302100000", resp_p="abc")),
     ("/landing/y/part-0.json", 0, message("host-b", "20260302100000", resp_p="NaN")),

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 import small_landing
 
-from txvigil.jobs import analytics, core, dates, devices, feed, landing, profiles
+from txvigil.jobs import analytics, core, dates, devices, feed, landing, profiles, streams
 from txvigil.plans.files import RefusedFiles
 from txvigil.sinks import topics
 
@@ -54,6 +54,13 @@ VALUES = [
     (feed.reroute_feed_job, "source_ref out_topic system_code route", [
         ("t:0:0", "topic_d", "SYS-D", "topic_d"), ("t:0:1", "topic_d", "SYS-D", "topic_d"), ("t:0:2", "topic_a", "SYS-D", "topic_d"),
         ("t:0:5", "topic_b", None, "topic_c"), ("t:0:77", "topic_b", "SYS-A", "topic_c"), ("t:0:78", "topic_c", "SYS-B", "topic_b")]),
+    (feed.publish_delay_job, "", [
+        ("topic_a", datetime(2026, 3, 2, 10), 1, 0, 90_000, 90_000, 90_000), ("topic_b", datetime(2026, 3, 2, 10), 2, 1, -50_095_000, -50_095_000, -50_095_000),
+        ("topic_c", datetime(2026, 3, 2, 10), 1, 1, None, None, None), ("topic_d", datetime(2026, 3, 2, 10), 2, 0, 60_000, 90_000, 90_000)]),
+    (feed.backfill_from_files_job, "", [("/landing/x/part-0.json", 0, "topic_d", f"{D2} 10:30", "SYS-D", "true", 100, 99.0, 200, 99.0)]),
+    (streams.silence_alerts_job, "", [
+        ("SYS-B", datetime(2026, 3, 3, 0, 1), datetime(2026, 3, 3, 0, 31), datetime(2026, 3, 3, 5, 30)),
+        ("SYS-D", datetime(2026, 3, 2, 10, 19, 30), datetime(2026, 3, 2, 10, 49, 30), None)]),
     (landing.load_files_strict_job, "", [
         ("/landing/x/part-0.json", True, 2, 1, None, None), ("/landing/x/part-1.json", False, 3, 0, 1, "malformed"),
         ("/landing/y/part-0.json", False, 1, 0, 0, "bad_measure"), ("/landing/y/part-2.json", True, 0, 0, None, None)]),

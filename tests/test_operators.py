@@ -1,15 +1,21 @@
 """Operators on small rows built here: rules, reports, telemetry, delimited
 lines and dates."""
 
+import itertools
 import json
+import random
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txvigil.functions.rules import InvalidRule, check_rule, normalize_rule
 from txvigil.operators import dates as dt
-from txvigil.operators.parse import explode_devices, parse_delimited, telemetry_devices
+from txvigil.operators.parse import explode_devices, parse_by_layout, parse_delimited, telemetry_devices
 from txvigil.operators.reports import build_reports, encode_reports, flatten_reports
+from txvigil.plans.together import failing_together
 
 
 def test_rule_checks(spark):
@@ -158,3 +164,31 @@ def test_partial_styles(spark):
     df = _texts(spark, ["03-23 20:06", "02-30 10:00", "3-5 7:5", "x"])
     out = dt.parse_named_styles(df, "raw", "MM-dd HH:mm", 2026, ("text_id",)).orderBy("text_id").collect()
     assert [r.ts.strftime("%Y-%m-%d %H:%M") if r.ts else None for r in out] == ["2026-03-23 20:06", None, "2026-03-05 07:05", None]
+
+
+@pytest.mark.parametrize("layout, lines, rows", [
+    ("id int not null, name string, score double", ["1,Ann,1.5", "2,, ", "3, Bo ,abc", ",Cy,1", "99999999999,Di,1", "4,Ed", "5,,,more", " 6 ,x,1e3"], {
+        0: (1, "Ann", 1.5), 6: (5, None, None), 7: (6, "x", 1000.0)}),
+    ("code string not null, day date, price decimal(5,2), big bigint", ["a,2026-03-02,1.25,99999999999", ",,,", "b,2026-02-30,1,1", "c,,1000000,1", "d,2026-03-02,NaN,1"], {
+        0: ("a", date(2026, 3, 2), Decimal("1.25"), 99999999999), 1: ("", None, None, None)}),
+])
+def test_lines_of_any_layout(spark, layout, lines, rows):
+    parsed = parse_by_layout(spark.createDataFrame(list(enumerate(lines)), "line_no int, line string"), T.StructType.fromDDL(layout))
+    found = parsed.collect()
+    assert {r.line_no: tuple(r.row) for r in found if r.readable} == rows
+    assert all(r.row is None for r in found if not r.readable)
+
+
+def test_failing_together_matches_pairs_of_minutes(spark):
+    r = random.Random(2)
+    rows = [(r.choice("abcde"), f"2026-03-02 {r.randrange(9, 11):02}:{r.randrange(60):02}", r.choice(["true", "false"])) for _ in range(500)] + [("a", None, "false")]
+    bad = {}
+    for code, time, healthy in rows[:-1]:
+        bad[code, time] = bad.get((code, time), False) or healthy == "false"
+    want = {}
+    for a, b in itertools.combinations("abcde", 2):
+        common = [(bad[a, t], bad[b, t]) for code, t in bad if code == a and (b, t) in bad]
+        n_a, n_b, both = (sum(x) for x in zip(*((p, q, p and q) for p, q in common)))
+        want[a, b] = (len(common), n_a, n_b, both, both * len(common) / (n_a * n_b) if n_a * n_b else None)
+    found = failing_together(spark.createDataFrame(rows, "system_code string, time string, healthy_biz string")).collect()
+    assert {(r.system_a, r.system_b): (r.n_common, r.n_a, r.n_b, r.n_both, r.lift) for r in found} == want

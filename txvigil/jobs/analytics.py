@@ -18,6 +18,7 @@ from txvigil.plans import analytics as an
 from txvigil.plans import coverage
 from txvigil.plans import monitor as mon
 from txvigil.plans.fields import field_drift
+from txvigil.plans.together import failing_together
 from txvigil.session import use_utc
 from txvigil.sources.tables import read_table
 
@@ -145,3 +146,8 @@ def input_field_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields and value types the raw messages carry, and since when."""
     use_utc(spark)
     return field_drift(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID))
+
+
+def systems_failing_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often than by chance two systems are unhealthy in one minute."""
+    return failing_together(_reports(spark, folder))

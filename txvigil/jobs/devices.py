@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txvigil.operators.parse import (
     TELEMETRY_COLUMNS,
     explode_devices,
+    parse_by_layout,
     parse_delimited,
     telemetry_devices,
 )
@@ -165,3 +167,12 @@ def lines_to_table_job(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "user_table")
     load_user_lines(read_table(spark, folder, "user_lines"), f"{root}/users", f"{root}/rejects")
     return spark.read.parquet(f"{root}/users").select("line_id", "id", "name", "age")
+
+
+def load_lines(lines: DataFrame, layout: T.StructType, out: str) -> DataFrame:
+    """Load comma-separated ``line``s of any layout: readable ones as typed rows into
+    ``out``/rows, which are returned, the others unchanged into ``out``/rejects."""
+    parsed = parse_by_layout(lines, layout)
+    parsed.where("readable").select("row.*").write.parquet(f"{out}/rows")
+    parsed.where("not readable").select(*lines.columns).write.parquet(f"{out}/rejects")
+    return lines.sparkSession.read.parquet(f"{out}/rows")

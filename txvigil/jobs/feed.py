@@ -12,6 +12,7 @@ from txvigil.operators.replays import OUT_ID, drop_replays
 from txvigil.operators.reports import (
     ARCHIVE_FIELDS,
     build_reports,
+    encode_flat_report,
     encode_report,
     flatten_reports,
     parse_report_values,
@@ -20,6 +21,8 @@ from txvigil.operators.reports import (
 )
 from txvigil.plans import analytics as an
 from txvigil.plans import monitor as mon
+from txvigil.plans.delays import publish_delay
+from txvigil.plans.files import LINE_ID, assess_lines
 from txvigil.plans.reconcile import published_fields, reconcile
 from txvigil.session import fresh_dir, use_utc
 from txvigil.sinks import tables as sink_tables
@@ -126,6 +129,33 @@ def reroute_feed_job(
     return back.select("source_ref", "out_topic", "system_code", F.col("topic").alias("route"), "value")
 
 
+def publish_delay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from the input topic to each report topic, per hour."""
+    return publish_delay(_kept(spark, folder), read_table(spark, folder, "metric_records"))
+
+
+def backfill_from_files_job(spark: SparkSession, folder: str, out: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Reports from landed files for every system and minute that the topic's records
+    do not cover; they are published to their topics.
+
+    Lines of equal text are one message, the first by file and line.  With the same
+    ``out``, a rerun publishes none again.
+    """
+    use_utc(spark)
+    live = reg.live_registry(read_table(spark, folder, "system_registry"))
+    covered = mon.monitor_reports(read_table(spark, folder, "metric_records", spread_by=SOURCE_ID), live).select("system_code", "time").distinct()
+    landed = read_table(spark, folder, "landed_files", spread_by=LINE_ID)
+    reports = assess_lines(landed, live, digest=True).where((F.col("outcome") == mon.REPORTED) & F.col("time").isNotNull())
+    columns = [c for c in reports.columns if c != "digest"]
+    first = reports.groupBy("digest").agg(F.min_by(F.struct(*columns), F.struct(*LINE_ID)).alias("r")).select("r.*")
+    path = fresh_dir(spark, "backfill")
+    first.join(covered, ["system_code", "time"], "left_anti").write.parquet(path)
+    found = spark.read.parquet(path)
+    nested = found.select(*LINE_ID, "route", encode_flat_report().alias("value"))
+    topics.publish_once(topics.topic_records(nested, keep=LINE_ID, source=F.concat_ws(":", *LINE_ID)), out or fresh_dir(spark, "backfilled"), bootstrap_servers)
+    return found.select(*LINE_ID, "route", "time", "system_code", "healthy_biz", "RV", "RS", "RD", "RR")
+
+
 def feed_health_by_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Published reports per topic and day, as consumers see them."""
     kept = _kept(spark, folder)

@@ -21,6 +21,8 @@ from txvigil.sinks.versions import read_version
 from txvigil.sources.tables import read_table, stream_table
 from txvigil.sources.topic import read_kafka_stream
 from txvigil.streaming import tables as st
+from txvigil.streaming.batches import BatchState
+from txvigil.streaming.silence import HEARD, silence_alerts, silences
 from txvigil.streaming.monitor import monitor_stream, read_output, read_topic_stream, flat_report_stream
 
 
@@ -109,3 +111,12 @@ def health_windows_stream_job(spark: SparkSession, folder: str, root: str | None
     root = root or fresh_dir(spark, "health_windows")
     st.health_windows(_report_stream(spark, folder), f"{root}/partials", f"{root}/checkpoint")
     return st.read_health_windows(spark, f"{root}/partials")
+
+
+def silence_alerts_job(spark: SparkSession, folder: str, root: str | None = None, minutes: int = 30) -> DataFrame:
+    """Every silence of a registered system, found while records stream in."""
+    use_utc(spark)
+    root = root or fresh_dir(spark, "silence_alerts")
+    live = reg.live_registry(read_table(spark, folder, "system_registry"))
+    silence_alerts(stream_table(spark, folder, "metric_records"), live, f"{root}/alerts", f"{root}/checkpoint", minutes)
+    return silences(BatchState(spark, f"{root}/checkpoint/heard", HEARD).before(), minutes)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txvigil.functions.numbers import lenient_double, strict_int
+from txvigil.functions.numbers import DECIMAL_TEXT, lenient_double, strict_int
 
 MEASURES = (
     "trans_count_total",
@@ -127,6 +127,37 @@ def parse_delimited(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     )
 
 
+def _field(text: Column, kind: T.DataType) -> Column:
+    """A field's text as its column type; null if it cannot be read."""
+    if isinstance(kind, T.StringType):
+        return text
+    number = F.trim(text)
+    if isinstance(kind, T.IntegralType):
+        return F.when(number.rlike(r"^[+-]?[0-9]+$"), number.try_cast(kind))
+    if isinstance(kind, T.FractionalType):
+        return lenient_double(number)[0].try_cast(kind) if not isinstance(kind, T.DecimalType) else F.when(number.rlike(DECIMAL_TEXT), number.try_cast(kind))
+    return number.try_cast(kind)
+
+
+def parse_by_layout(lines: DataFrame, layout: T.StructType, line_col: str = "line") -> DataFrame:
+    """All columns of ``lines``, ``row`` (the layout's columns) and ``readable``.
+
+    A line is split at every comma, without quoting; fields beyond the layout are
+    ignored.  An empty field is null where the layout allows it.  Texts are kept as
+    written, and other fields are trimmed.  A line is not readable, and its ``row``
+    is null, if it has too few fields or one that does not fit its column.
+    """
+    parts = F.split(F.col(line_col), ",", -1)
+    fields, fits = [], F.coalesce(F.size(parts) >= len(layout), F.lit(False))
+    for k, column in enumerate(layout):
+        text = F.get(parts, F.lit(k))
+        empty = (text == "") if column.nullable else F.lit(False)
+        value = _field(text, column.dataType)
+        fields.append(F.when(~empty, value).alias(column.name))
+        fits = fits & F.coalesce(empty | value.isNotNull(), F.lit(False))
+    return lines.select("*", F.when(fits, F.struct(*fields)).alias("row"), fits.alias("readable"))
+
+
 TELEMETRY_TEXT_SCHEMA = T.ArrayType(
     T.StructType(
         [

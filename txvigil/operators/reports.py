@@ -94,6 +94,12 @@ def encode_report(cols: tuple[str, ...] = REPORT_FIELDS) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
+def encode_flat_report() -> Column:
+    """The same text from flat report columns."""
+    status, faults = F.struct("RV", "RS", "RD", "RR").alias("status"), empty_faults().alias("faults")
+    return F.to_json(F.struct(*REPORT_FIELDS[:-2], status, faults))
+
+
 def encode_reports(reports: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return reports.select(*[F.col(c) for c in keep], encode_report().alias("value"))
 

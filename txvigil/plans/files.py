@@ -22,16 +22,18 @@ def is_data_file(path: Column) -> Column:
 
 
 def assess_lines(
-    landed: DataFrame, live: DataFrame, rule: str | Column = SHIPPED_RULE, institution: str = mon.DEFAULT_INSTITUTION
+    landed: DataFrame, live: DataFrame, rule: str | Column = SHIPPED_RULE, institution: str = mon.DEFAULT_INSTITUTION, digest: bool = False
 ) -> DataFrame:
     """Every landed row of a data file once, with ``outcome``, ``reason`` and the
     report columns of reported lines.  A row without a line number stands for an
-    empty file and has no outcome; a line without text is malformed."""
-    lines = landed.where(is_data_file(F.col("file_path"))).select(*LINE_ID, F.col("line").alias("value"))
-    judged = mon.classify(lines, live, LINE_ID)
+    empty file and has no outcome; a line without text is malformed.  With ``digest``,
+    equal lines can be told by it."""
+    keep = (*LINE_ID, "digest") if digest else LINE_ID
+    lines = landed.where(is_data_file(F.col("file_path"))).select(*LINE_ID, F.col("line").alias("value"), F.sha2("line", 256).alias("digest"))
+    judged = mon.classify(lines, live, keep)
     is_line, reported = F.col("line_no").isNotNull(), F.col("outcome") == mon.REPORTED
     values = [F.when(is_line & reported, v).alias(k) for k, v in mon.report_values(rule, institution).items()]
-    out = judged.select(*LINE_ID, *(F.when(is_line, F.col(c)).alias(c) for c in ("outcome", "reason")), *values)
+    out = judged.select(*keep, *(F.when(is_line, F.col(c)).alias(c) for c in ("outcome", "reason")), *values)
     return out.dropDuplicates(list(LINE_ID))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from txvigil.sinks.files import LastFolders, matching_names
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -26,3 +28,26 @@ def run_available(stream: DataFrame, fn: BatchFn, checkpoint: str, name: str | N
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
+
+
+class BatchState:
+    """A small table that every batch of a stream replaces.
+
+    Each batch writes its own copy, so one that runs again after a failure finds the
+    table as it was before it.  Only the last two copies that a run wrote stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema, self.last = spark, root, schema, LastFolders(spark)
+
+    def before(self, batch_id: int | None = None) -> DataFrame:
+        """The table as it was before a batch, or after the last one."""
+        ids = [int(path.split("/")[-2].split("=")[1]) for path in matching_names(self.spark, f"{self.root}/batch_id=*/_SUCCESS")]
+        last = max((i for i in ids if batch_id is None or i < batch_id), default=None)
+        return self.spark.createDataFrame([], self.schema) if last is None else self.spark.read.schema(self.schema).parquet(batch_dir(self.root, last))
+
+    def write(self, table: DataFrame, batch_id: int) -> DataFrame:
+        path = batch_dir(self.root, batch_id)
+        table.coalesce(1).write.mode("overwrite").parquet(path)
+        self.last.wrote(path)
+        return self.spark.read.schema(self.schema).parquet(path)

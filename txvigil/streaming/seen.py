@@ -7,12 +7,11 @@ memory grows with the gaps between ranges, not with the records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txvigil.operators.parse import SOURCE_ID
-from txvigil.sinks.files import LastFolders, matching_names
-from txvigil.streaming.batches import BatchFn, batch_dir, run_available
+from txvigil.streaming.batches import BatchFn, BatchState, run_available
 
 BLOCK = 1 << 16  # offsets that one task compares, so that a large partition is shared out
 PARTITION = SOURCE_ID[:2]
@@ -53,32 +52,22 @@ def mark_repeated(records: DataFrame, seen: DataFrame, order: tuple[str, ...] =
     return marked.where("_known is null").select(*records.columns, "repeated")
 
 
-def _seen_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The ranges as they were before a batch, also when that batch runs again."""
-    ids = [int(path.split("/")[-2].split("=")[1]) for path in matching_names(spark, f"{root}/batch_id=*/_SUCCESS")]
-    last = max((i for i in ids if i < batch_id), default=None)
-    return spark.createDataFrame([], RANGES) if last is None else spark.read.schema(RANGES).parquet(batch_dir(root, last))
-
-
 def run_once_each(
     stream: DataFrame, fn: BatchFn, checkpoint: str, order: tuple[str, ...] = (), name: str | None = None, every: str | None = None
 ) -> None:
     """Process a stream of records with their source identity through ``fn``, which
     gets each batch with ``repeated``.
 
-    The ranges are kept in the checkpoint, one small table for each batch, and only
-    the last two that this run wrote stay.  A batch that runs again after a failure
+    The ranges are kept in the checkpoint.  A batch that runs again after a failure
     starts from the same ranges and so gives the same result.
     """
-    root, last = f"{checkpoint}/seen", LastFolders(stream.sparkSession)
+    state = BatchState(stream.sparkSession, f"{checkpoint}/seen", RANGES)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = _seen_before(spark, root, batch_id)
+        seen = state.before(batch_id)
         marked = mark_repeated(batch, seen, order).persist()
         fn(marked, batch_id)
-        merge_ranges(seen.unionByName(offset_ranges(marked.where("not repeated")))).coalesce(1).write.mode("overwrite").parquet(batch_dir(root, batch_id))
+        state.write(merge_ranges(seen.unionByName(offset_ranges(marked.where("not repeated")))), batch_id)
         marked.unpersist()
-        last.wrote(batch_dir(root, batch_id))
 
     run_available(stream, process, checkpoint, name, every)

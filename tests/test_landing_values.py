@@ -126,3 +126,12 @@ def test_refused_files_yield_no_report(spark, folder, scratch):
     assert [(r.file_path, r.line_no, r.route) for r in spark.read.parquet(f"{scratch}/a/reports").collect()] == [("/landing/x/part-0.json", 0, "topic_d")]
     with pytest.raises(RefusedFiles, match="2 files refused; /landing/x/part-1.json, line 1: malformed"):
         landing.load_files_strict_job(spark, folder, out=f"{scratch}/b", must_be_complete=True)
+
+
+@pytest.mark.parametrize("new, institutions", [(2, ["ONE", "ONE", "TWO", "TWO", "TWO"]), (3, ["ONE"] * 5)])
+def test_profiles_switch_by_broker_time(spark, folder, scratch, new, institutions):
+    """The third profile's lists are unequal, so the first keeps all records."""
+    for _ in range(2):  # a restart adds nothing
+        found = streams.switch_profile_job(spark, folder, scratch, 1, new, f"{D2} 10:02:00").collect()
+        assert [r.institution for r in sorted(found, key=lambda r: r.src_offset)] == institutions
+    assert {(r.profile_id, r.healthy_biz) for r in found if r.src_offset == 3} == {(2, "false") if new == 2 else (1, "true")}

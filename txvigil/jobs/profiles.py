@@ -78,7 +78,7 @@ def check_health_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _rule_case(rules: list[tuple[int, str]]) -> Column:
+def rule_case(rules: list[tuple[int, str]]) -> Column:
     out = None
     for rule_id, text in rules:
         branch = F.col("rule_id") == F.lit(rule_id)
@@ -138,7 +138,7 @@ def monitor_all_profiles(records: DataFrame, settings_lines: DataFrame) -> DataF
         & (F.col("src_topic") == F.col("source_topic"))
     )
     matched = parsed.join(reg_all, cond).where(~F.col("bad_measure"))
-    healthy = F.when(_rule_case(list(enumerate(rules))), F.lit("true")).otherwise(F.lit("false"))
+    healthy = F.when(rule_case(list(enumerate(rules))), F.lit("true")).otherwise(F.lit("false"))
     rv, rs, rd, rr = indicator_columns()
     reports = matched.select(
         "profile_id",

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txvigil.functions.rules import SHIPPED_RULE, check_rule
+from txvigil.jobs.profiles import rule_case, usable_registry
 from txvigil.operators import registry as reg
 from txvigil.operators.parse import SOURCE_ID
 from txvigil.plans import monitor as mon
-from txvigil.session import fresh_dir, use_utc
+from txvigil.session import broadcast_if_small, fresh_dir, use_utc
 from txvigil.sinks.versions import read_version
 from txvigil.sources.tables import read_table, stream_table
 from txvigil.sources.topic import read_kafka_stream
@@ -120,3 +121,30 @@ def silence_alerts_job(spark: SparkSession, folder: str, root: str | None = None
     live = reg.live_registry(read_table(spark, folder, "system_registry"))
     silence_alerts(stream_table(spark, folder, "metric_records"), live, f"{root}/alerts", f"{root}/checkpoint", minutes)
     return silences(BatchState(spark, f"{root}/checkpoint/heard", HEARD).before(), minutes)
+
+
+SWITCHED = ("profile_id", "topic", "time", "institution", "system_code", "healthy_biz", "RV", "RS", "RD", "RR")
+
+
+def switch_profile_job(
+    spark: SparkSession, folder: str, root: str | None = None, old: int = 9_000_000_000, new: int = 9_000_001_644, at: str = "2026-03-05 00:00:00"
+) -> DataFrame:
+    """The monitor across a switch from one deployment profile to another.
+
+    Records that reached the broker before ``at`` belong to the old profile, whenever
+    they are read, and the others to the new one.  So a run with both profiles goes on
+    from the checkpoint of one with the old profile alone.  A new profile that is not
+    usable is refused: the old one keeps all records.
+    """
+    use_utc(spark)
+    root = root or fresh_dir(spark, "switch_profile")
+    registry, rules = usable_registry(read_table(spark, folder, "monitor_settings"))
+    live = registry.where(F.col("profile_id").isin(old, new)).drop("source_topic")
+    refused = live.where(F.col("profile_id") == new).isEmpty()
+    owner = F.lit(old) if refused else F.when(F.col("broker_ts") < F.lit(at).cast("timestamp"), old).otherwise(new)
+    records = stream_table(spark, folder, "metric_records").withColumn("profile_id", owner.cast("bigint"))
+    monitor_stream(
+        spark, records, broadcast_if_small(live.cache()), f"{root}/out", f"{root}/checkpoint",
+        rule=rule_case(list(enumerate(rules))), institution=F.col("institution"), by=("profile_id",),
+    )
+    return read_output(spark, f"{root}/out", "reports").select(*SOURCE_ID, *SWITCHED)

@@ -75,20 +75,16 @@ def live_registry(registry: DataFrame, max_broadcast_rows: int | None = None) ->
     return broadcast_if_small(live, max_broadcast_rows)
 
 
-def match_systems(messages: DataFrame, live: DataFrame, how: str = "inner") -> DataFrame:
+def match_systems(messages: DataFrame, live: DataFrame, how: str = "inner", key: tuple[str, ...] = KEY) -> DataFrame:
     """Attach ``system_code``, ``system_name``, ``topic`` (and ``ordinal``) of
     the live registration to each message whose key parts all equal a live
-    key exactly.  ``how='left'`` keeps unmatched messages with null codes."""
-    reg = live.select(
-        *[F.col(k).alias(f"_reg_{k}") for k in KEY],
-        F.col("system_code"),
-        F.col("system_name"),
-        F.col("topic"),
-        F.col("ordinal").alias("reg_ordinal"),
-    )
+    key exactly, and further columns of ``live``.  ``how='left'`` keeps unmatched
+    messages with null codes."""
+    others = [F.col(c).alias("reg_ordinal" if c == "ordinal" else c) for c in live.columns if c not in key]
+    reg = live.select(*[F.col(k).alias(f"_reg_{k}") for k in key], *others)
     cond = None
-    for k in KEY:
+    for k in key:
         part = F.col(k) == F.col(f"_reg_{k}")
         cond = part if cond is None else cond & part
     joined = messages.join(reg, cond, how)
-    return joined.drop(*[f"_reg_{k}" for k in KEY])
+    return joined.drop(*[f"_reg_{k}" for k in key])

@@ -41,7 +41,7 @@ def report_minute(event_time: Column) -> Column:
     return F.date_format(event_time, MINUTE_FORMAT)
 
 
-def build_reports(labelled: DataFrame, institution: str, keep: tuple[str, ...]) -> DataFrame:
+def build_reports(labelled: DataFrame, institution: str | Column, keep: tuple[str, ...]) -> DataFrame:
     """Assemble nested reports from messages that carry the registry's
     ``topic`` and ``system_code``, ``event_time``, ``healthy_biz`` and the four
     indicators."""

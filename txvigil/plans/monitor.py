@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from txvigil.functions.rules import SHIPPED_RULE, healthy_text
 from txvigil.operators.health import indicator_columns, zero_flag
 from txvigil.operators.parse import SOURCE_ID, parse_metrics
-from txvigil.operators.registry import match_systems
+from txvigil.operators.registry import KEY, match_systems
 from txvigil.operators.reports import report_minute
 
 DEFAULT_INSTITUTION = "INST-1"
@@ -50,11 +50,11 @@ FLAT_REPORT_COLUMNS = (
 )
 
 
-def classify(records: DataFrame, live: DataFrame, keep: tuple[str, ...] = SOURCE_ID) -> DataFrame:
+def classify(records: DataFrame, live: DataFrame, keep: tuple[str, ...] = SOURCE_ID, key: tuple[str, ...] = KEY) -> DataFrame:
     """Parse records, look up the live registry and add ``outcome`` and
     ``reason``.  One row per input row (copies are not removed here)."""
     parsed = parse_metrics(records, keep=keep)
-    matched = match_systems(parsed, live, how="left")
+    matched = match_systems(parsed, live, "left", key)
     registered = F.col("system_code").isNotNull()
     outcome = (
         F.when(F.col("malformed"), F.lit(REJECTED))
@@ -66,7 +66,7 @@ def classify(records: DataFrame, live: DataFrame, keep: tuple[str, ...] = SOURCE
     return matched.withColumn("outcome", outcome).withColumn("reason", reason)
 
 
-def report_values(rule: str | Column, institution: str) -> dict[str, Column]:
+def report_values(rule: str | Column, institution: str | Column) -> dict[str, Column]:
     """Flat report columns of a reported message (registry routing), by name."""
     rv, rs, rd, rr = indicator_columns()
     return {
@@ -112,13 +112,14 @@ def assess(
     records: DataFrame,
     live: DataFrame,
     rule: str | Column = SHIPPED_RULE,
-    institution: str = DEFAULT_INSTITUTION,
+    institution: str | Column = DEFAULT_INSTITUTION,
     extra: tuple[str, ...] = (),
+    key: tuple[str, ...] = KEY,
 ) -> DataFrame:
     """Every record with its outcome, rejection reason, report columns (reported
     rows) and raw text (rejected and flagged rows only).  Copies stay."""
     keep = SOURCE_ID + tuple(extra) + ("value",)
-    c = classify(records, live, keep)
+    c = classify(records, live, keep, key)
     reported = F.col("outcome") == REPORTED
     cols = [F.when(reported, v).alias(k) for k, v in report_values(rule, institution).items()]
     out = c.select(*[F.col(k) for k in SOURCE_ID + tuple(extra)], "outcome", "reason", "event_time", *cols, "value")

@@ -12,11 +12,12 @@ other: no watermark applies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txvigil.functions.rules import SHIPPED_RULE, check_rule
 from txvigil.operators.parse import SOURCE_ID
+from txvigil.operators.registry import KEY
 from txvigil.operators.reports import build_reports, encode_report
 from txvigil.plans import monitor as mon
 from txvigil.sinks import topics
@@ -45,11 +46,12 @@ def monitor_stream(
     live: DataFrame,
     out_root: str,
     checkpoint: str,
-    rule: str = SHIPPED_RULE,
-    institution: str = mon.DEFAULT_INSTITUTION,
+    rule: str | Column = SHIPPED_RULE,
+    institution: str | Column = mon.DEFAULT_INSTITUTION,
     bootstrap_servers: str | None = None,
     name: str | None = None,
     every: str | None = None,
+    by: tuple[str, ...] = (),
 ) -> None:
     """Run the monitor over a record stream, until the available input is done or,
     with ``every``, as a standing query (see :func:`txvigil.streaming.batches.run_available`).
@@ -59,12 +61,16 @@ def monitor_stream(
     with raw text), ``log`` (one row of counts for each batch) and ``topics``
     (encoded records per route topic, when no Kafka broker is given).  The rule is
     checked before the stream starts.
+
+    ``by`` names columns of the records that ``live`` has too, for registries that
+    differ between records; they stay in ``reports``.
     """
-    check_rule(spark, rule)
+    if isinstance(rule, str):
+        check_rule(spark, rule)
 
     def process(marked: DataFrame, batch_id: int) -> None:
         assessed = marked.where("not repeated")
-        write_tables(assessed, lambda table: batch_dir(f"{out_root}/{table}", batch_id), "overwrite")
+        write_tables(assessed, lambda table: batch_dir(f"{out_root}/{table}", batch_id), "overwrite", by)
         nested = build_reports(assessed.where(F.col("outcome") == mon.REPORTED), institution, SOURCE_ID + ("route",))
         records_out = topics.topic_records(nested.select(*SOURCE_ID, "route", encode_report().alias("value")))
         if bootstrap_servers:
@@ -73,7 +79,7 @@ def monitor_stream(
             topics.publish_folder(records_out, batch_dir(f"{out_root}/topics", batch_id))
         batch_log(marked).write.mode("overwrite").parquet(batch_dir(f"{out_root}/log", batch_id))
 
-    run_once_each(mon.assess(records, live, rule, institution, extra=("broker_ts",)), process, checkpoint, name=name, every=every)
+    run_once_each(mon.assess(records, live, rule, institution, ("broker_ts", *by), (*KEY, *by)), process, checkpoint, name=name, every=every)
 
 
 def read_output(spark: SparkSession, out_root: str, name: str, numbered: bool = False) -> DataFrame:

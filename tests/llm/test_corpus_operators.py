@@ -104,19 +104,45 @@ def test_passages_match_every_window(spark, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == want
 
 
-def test_lines_match_all_pairs(spark, texts):
+def near_lines(a, b):
+    """Whether two lines, given as words, differ by one edit that counts."""
+    if min(len(a), len(b)) >= 10:
+        return near(a, b)
+    a_text, b_text = " ".join(a), " ".join(b)
+    return max(len(a), len(b)) < 10 and min(len(a_text), len(b_text)) >= 10 and near(a_text, b_text)
+
+
+@pytest.fixture(scope="module")
+def short_lines():
+    """Made-up documents of short lines, many with one character changed."""
+    r = random.Random(4)
+    bases = [" ".join("".join(r.choice("abcé中") for _ in range(r.choice([1, 3, 5, 12]))) for _ in range(r.randint(1, 11))) for _ in range(60)]
+    rows = []
+    for doc_id in range(150):
+        lines = []
+        for _ in range(4):
+            line, at = r.choice(bases), r.randrange(20)
+            lines.append(r.choice([line, line[:at] + r.choice(["", "x", " ", "\t "]) + line[at + r.choice([0, 1]) :]]))
+        rows.append((doc_id, "\n".join(lines)))
+    return rows
+
+
+@pytest.mark.parametrize("short", [False, True])
+def test_lines_match_all_pairs(spark, texts, short_lines, short):
+    texts = short_lines if short else texts
     first = {}
     places = [(d, k, tuple(WORD.findall(line)), line) for d, text in texts for k, line in enumerate(text.split("\n"))]
     for d, k, words, _ in places:
         if words:
             first.setdefault(words, (d, k))
-    late = {w for w in first if len(w) >= 10 and any(len(v) >= 10 and first[v] < first[w] and near(v, w) for v in first)}
+    late = {w for w in first if any(first[v] < first[w] and near_lines(v, w) for v in first)}
     want = collections.defaultdict(list)
     for d, k, words, line in places:
         want[d] += [line] if not words or (first[words] == (d, k) and words not in late) else []
     assert late
     found = remove_repeated_lines(spark.createDataFrame(texts, SCHEMA).repartition(3)).collect()
     assert {r.doc_id: r.kept_text for r in found} == {d: "\n".join(want[d]) for d, _ in texts}
+    assert any(len(w) < 10 for w in late) == short
 
 
 @pytest.mark.parametrize(("a", "b", "same"), [("a b c", "a b c", True), ("a b c", "a c", True), ("a c", "a b c", True), ("a b c", "a x c", True), ("a b c", "b a c", False), ("a", "a b c", False)])

@@ -1,11 +1,12 @@
 """Removal of lines that stand, exactly or nearly, in an earlier place.
 
-Two lines are near if one word replaced, inserted or deleted makes them equal.
-Deleting any single word gives a line's deletion neighbourhood; near lines have a
+Two lines are near if one word replaced, inserted or deleted makes them equal.  In a
+line of few words one word is too much, so there it is one character.  Deleting any
+single word or character gives a line's deletion neighbourhood; near lines have a
 variant in common.  Each variant is hashed with the place of the deletion, and a
 whole line also stands for itself with a gap at each place, so all lines under one
 key are near each other.  The earliest of them therefore decides for all, and no
-pairs are made.  Only long lines that share their first or second half with another
+pairs are made.  Only lines that share their first or second half with another
 line can be near one, and only they give variants.
 """
 
@@ -20,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txvigil.llm.store import HashFilter, join_marks, stored, text_batches, with_row_key
-from txvigil.llm.text import Texts, mix, span_hashes
+from txvigil.llm.text import SPACE, Texts, mix, span_hashes
 
-LEAST_WORDS = 10  # shorter lines go only if they are equal: one word is much of them
+LEAST_WORDS = 10  # in shorter lines, an edit is a character
+LEAST_CHARACTERS = 10  # still shorter lines go only if they are equal
 HALVES = ["half_0", "half_1", "half_2", "half_3"]
 COMMON = 1000  # lines that make up more than one in so many are looked up without a shuffle
 BATCH = 1 << 20  # bytes of text at a time; hashing needs about fifty times as much memory
-_SIDE = np.uint64(0x9FB21C651E98DF25)
+_SIDE, _CHARACTER = np.uint64(0x9FB21C651E98DF25), np.uint64(0x8EBC6AF09C88C6E3)
 
 
 def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,6 +42,23 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return owner[filled], number[filled], first[filled], last[filled]
 
 
+def _units(texts: Texts, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What an edit changes in each line: values of its words or, with few words, of
+    its characters with one space between words.  Returns all values, where those of
+    each line start and end, and which lines are long enough to have near ones."""
+    space = SPACE[texts.data]
+    kept = ~space
+    kept[texts.word_ends] = True
+    line = np.where(space, 32, texts.data)[kept].astype(np.uint8).tobytes().decode()
+    characters = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    place = np.cumsum(kept & (texts.data & 0xC0 != 0x80)) - 1  # of the character that starts at a byte
+    values = np.concatenate([texts.word_hashes, mix(characters + _CHARACTER)])
+    few = last - first < LEAST_WORDS
+    start = np.where(few, len(texts.word_hashes) + place[texts.word_starts[first]], first)
+    end = np.where(few, len(texts.word_hashes) + place[texts.word_ends[last - 1]], last)
+    return values, start, end, ~few | (end - start >= LEAST_CHARACTERS)
+
+
 def _halves(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
     """Hashes of the first and last half of each line, for both lengths that a
     near line may count as half: four for each line, some of them equal."""
@@ -55,14 +74,14 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = Texts.of(batch.column("text"))
         owner, number, first, last = _lines(texts)
         line = span_hashes(texts.word_hashes, first, last)
-        long = last - first >= LEAST_WORDS
-        halves = [pa.array(half.view(np.int64), mask=~long) for half in _halves(texts.word_hashes, first, last)]
+        values, start, end, enough = _units(texts, first, last)
+        halves = [pa.array(half.view(np.int64), mask=~enough) for half in _halves(values, start, end)]
         at = pa.array(owner)
         yield pa.RecordBatch.from_arrays([batch.column("_at").take(at), batch.column("_row").take(at), pa.array(number.astype(np.int32)), pa.array(line.view(np.int64)), *halves], names=["_at", "_row", "number", "line", *HALVES])
 
 
 def near(a: list[int], b: list[int]) -> bool:
-    """Whether one edit of a word at most turns one line into the other."""
+    """Whether one edit at most turns one line into the other."""
     if abs(len(a) - len(b)) > 1:
         return False
     same = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
@@ -104,11 +123,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH):
             texts = Texts.of(batch.column("text"))
-            _, _, start, end = _lines(texts)
-            wanted = np.logical_or.reduce([likely(half) for half in _halves(texts.word_hashes, start, end)]) & (end - start >= LEAST_WORDS)
-            start, end = start[wanted], end[wanted]
-            line, at = np.unique(span_hashes(texts.word_hashes, start, end), return_index=True)
-            own = [texts.word_hashes[a:b].view(np.int64) for a, b in zip(start[at], end[at], strict=True)]
+            _, _, first, last = _lines(texts)
+            values, start, end, enough = _units(texts, first, last)
+            wanted = np.logical_or.reduce([likely(half) for half in _halves(values, start, end)]) & enough
+            line, at = np.unique(span_hashes(texts.word_hashes, first[wanted], last[wanted]), return_index=True)
+            own = [values[a:b].view(np.int64) for a, b in zip(start[wanted][at], end[wanted][at], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.array(own, pa.list_(pa.int64()))], names=["line", "words"])
 
     candidates = stored(docs.mapInArrow(words, "line long, words array<long>").groupBy("line").agg(F.first("words").alias("words")), "near-lines")
@@ -137,8 +156,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     (columns of these names are replaced).
 
     A line with a word goes if an equal line (of the same words) stands before it,
-    by ``doc_id`` and then by place, or if it has ``LEAST_WORDS`` words and a near
-    line has its first place before its own.  Lines without a word stay, and so
+    by ``doc_id`` and then by place, or if a near line has its first place before its
+    own.  Lines are near if they have ``LEAST_WORDS`` words and differ in one, or if both
+    have fewer words, ``LEAST_CHARACTERS`` characters and differ in one of those.  Lines without a word stay, and so
     does a text that loses nothing, byte for byte.  A null text stays null.  Rows
     with the same id and text count as one document.
     """

@@ -46,27 +46,33 @@ def _units(texts: Texts, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarra
     """What an edit changes in each line: values of its words or, with few words, of
     its characters with one space between words.  Returns all values, where those of
     each line start and end, and which lines are long enough to have near ones."""
+    few = last - first < LEAST_WORDS
+    from_, to = texts.word_starts[first], texts.word_ends[last - 1]
+    inside = np.zeros(len(texts.data) + 1, np.int8)
+    inside[from_[few]], inside[to[few]] = 1, -1
     space = SPACE[texts.data]
     kept = ~space
     kept[texts.word_ends] = True
-    line = np.where(space, 32, texts.data)[kept].astype(np.uint8).tobytes().decode()
+    kept &= np.cumsum(inside[:-1], dtype=np.int8).view(bool)
+    line = np.where(space[kept], 32, texts.data[kept]).astype(np.uint8).tobytes().decode()
     characters = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    place = np.cumsum(kept & (texts.data & 0xC0 != 0x80)) - 1  # of the character that starts at a byte
+    place = np.zeros(len(kept) + 1, np.int64)  # of the character that starts at a byte
+    np.cumsum(kept & (texts.data & 0xC0 != 0x80), out=place[1:])
     values = np.concatenate([texts.word_hashes, mix(characters + _CHARACTER)])
-    few = last - first < LEAST_WORDS
-    start = np.where(few, len(texts.word_hashes) + place[texts.word_starts[first]], first)
-    end = np.where(few, len(texts.word_hashes) + place[texts.word_ends[last - 1]], last)
+    start = np.where(few, len(texts.word_hashes) + place[from_], first)
+    end = np.where(few, len(texts.word_hashes) + place[to], last)
     return values, start, end, ~few | (end - start >= LEAST_CHARACTERS)
 
 
-def _halves(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+def _halves(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
     """Hashes of the first and last half of each line, for both lengths that a
     near line may count as half: four for each line, some of them equal."""
     n = last - first
-    out = []
-    for half in (n // 2, (n - 1) // 2):
-        out += [span_hashes(words, first, first + half), mix(span_hashes(words, last - half, last) + _SIDE)]
-    return out
+    lengths = (n // 2, (n - 1) // 2)
+    starts = np.concatenate([x for half in lengths for x in (first, last - half)])
+    ends = np.concatenate([x for half in lengths for x in (first + half, last)])
+    out = np.split(span_hashes(values, starts, ends), 4)
+    return [mix(half + _SIDE) if k % 2 else half for k, half in enumerate(out)]
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

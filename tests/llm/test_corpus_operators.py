@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +20,12 @@ from txvigil.llm.bpe import encode_decode
 from txvigil.llm.fingerprints import fingerprint
 from txvigil.llm.language import fit_languages, identify_languages
 from txvigil.llm.lines import near, remove_repeated_lines
-from txvigil.llm.near_duplicates import MOST, POINT, block_pairs, keep_one_of_each, near_duplicate_groups, split_cells
+from txvigil.llm.near_duplicates import MOST, POINT, Tree, across, block_pairs, count_points, keep_one_of_each, near_duplicate_groups, shingle_sets, split_cells, stacked
 from txvigil.llm.packing import best_fit, pack_documents, pack_pieces
 from txvigil.llm.quality_rules import judge_quality
 from txvigil.llm.repeats import remove_repeats
 from txvigil.llm.sharding import balanced_shards
+from txvigil.llm.text import Texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string"
@@ -74,6 +76,17 @@ def test_near_duplicates_match_all_pairs(spark, texts, most):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(s), min(group[d])) for d, s in sets.items()}
 
 
+def test_long_texts_of_one_template_are_told_apart():
+    """Made-up texts that share 60 % of their words, and two near copies."""
+    r = random.Random(9)
+    shared = [str(r.random()) for _ in range(6000)]
+    texts = [" ".join(shared + [str(r.random()) for _ in range(4000)]) for _ in range(30)]
+    texts += [texts[0] + " more words", " ".join(texts[0].split()[:9000])]
+    shingles, bounds = shingle_sets(Texts.of(pa.array(texts)))
+    tree = Tree(stacked(count_points(shingles, bounds)), np.diff(bounds))
+    assert across(tree, np.arange(len(texts))) == [(30, 0), (31, 0), (31, 30)]
+
+
 def test_no_search_holds_a_large_cell(spark):
     """One cell of 1,000 members in two groups, one of which has three members."""
     members = spark.range(1000).select(F.lit(7).cast("long").alias("cell"), F.col("id").alias("key"))

@@ -40,7 +40,9 @@ from txvigil.llm.text import Texts, mix, span_hashes
 SHINGLE = 5
 SHARE = 80  # least similarity in per cent
 CELLS = 32
-POINT = 256  # coordinates
+POINT = 256  # coordinates of a small set; others have one for every PER_COORDINATE shingles
+PER_COORDINATE = 4
+SEARCHED = 1 << 23  # coordinates that one search holds
 LEAF = 32
 MOST = 2048  # members that are searched together
 LOTS = 16  # tasks that compare the boxes of one cell
@@ -98,19 +100,45 @@ def _cells(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(owners), np.concatenate(names)
 
 
+def count_points(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The shingles of each set, counted in groups of hash values.
+
+    The number of groups is a power of two times ``POINT`` and grows with the set, so
+    that sets with little in common also have little in common by their counts.
+    """
+    size = np.diff(bounds)
+    groups = POINT << np.ceil(np.log2(np.maximum(size / (POINT * PER_COORDINATE), 1))).astype(np.int64)
+    out = np.empty(len(size), object)
+    for width in np.unique(groups).tolist():
+        which = np.flatnonzero(groups == width)
+        own = np.concatenate([shingles[bounds[k] : bounds[k + 1]] for k in which])
+        row = np.repeat(np.arange(len(which)), size[which])
+        counts = np.bincount(row * width + (own % np.uint64(width)).astype(np.int64), minlength=len(which) * width)
+        out[which] = [c.astype("<u2").tobytes() for c in counts.reshape(-1, width)]
+    return out.tolist()
+
+
+def stacked(points: list[bytes]) -> np.ndarray:
+    """Points as rows with the coordinates of the smallest one.  Larger ones are
+    folded, which keeps the bound on what two sets have in common."""
+    width = min(map(len, points)) // 2
+    while width > POINT and width * len(points) > SEARCHED:
+        width //= 2
+    return np.stack([np.frombuffer(p, "<u2").reshape(-1, width).sum(axis=0, dtype=np.int32) for p in points])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, 1 << 20):
         texts = Texts.of(batch.column("text"), lower=True)
         shingles, bounds = shingle_sets(texts)
         n = len(texts)
-        size, owner = np.diff(bounds), np.repeat(np.arange(n), np.diff(bounds))
+        size = np.diff(bounds)
         sums = np.r_[np.uint64(0), np.cumsum(mix(shingles + _SEEDS[2]))]
         key = mix((sums[bounds[1:]] - sums[bounds[:-1]]) + size.astype(np.uint64))
-        point = np.bincount(owner * POINT + (shingles % np.uint64(POINT)).astype(np.int64), minlength=n * POINT).reshape(n, POINT)
         of, names = _cells(shingles, bounds)
         order = np.argsort(of, kind="stable")
         cells = pa.ListArray.from_arrays(pa.array(np.searchsorted(of[order], np.arange(n + 1)).astype(np.int32)), pa.array(names[order].view(np.int64)))
-        points = pa.array([row.astype("<u2").tobytes() for row in point], pa.binary())
+        points = pa.array(count_points(shingles, bounds), pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("_at"), batch.column("_row"), pa.array(size), pa.array(key.view(np.int64)), points, cells], names=["_at", "_row", "size", "key", "point", "cells"])
 
 
@@ -183,8 +211,7 @@ def _cell_pairs(frame: pd.DataFrame) -> pd.DataFrame:
     for a, b in zip(edges, edges[1:], strict=False):
         if b - a == 2 and (min(key[a], key[a + 1]), max(key[a], key[a + 1])) in found:
             continue
-        points = np.frombuffer(b"".join(frame["point"].iloc[a:b]), "<u2").reshape(b - a, POINT).astype(np.int32)
-        tree = Tree(points, size[a:b])
+        tree = Tree(stacked(frame["point"].iloc[a:b].tolist()), size[a:b])
         first_pass = group[a] == -1 and (group[a:b] == -1).all()
         found |= {tuple(sorted((int(key[a + i]), int(key[a + j])))) for i, j in (forest(tree) if first_pass else across(tree, group[a:b]))}
     table = np.array(sorted(found), np.int64).reshape(-1, 2)
@@ -212,7 +239,7 @@ def block_pairs(members: DataFrame, most: int) -> DataFrame:
             for cell, own in frame.groupby("cell", sort=False):
                 for start in range(0, len(own), most // 2):
                     block = own.iloc[start : start + most // 2]
-                    box = np.frombuffer(b"".join(block["point"]), "<u2").reshape(-1, POINT).max(axis=0)
+                    box = stacked(block["point"].tolist()).max(axis=0).astype("<u2")
                     keys, groups = block["key"].to_numpy(), block["component"].to_numpy()
                     rows.append((cell, keys[0], groups.min(), groups.max(), block["size"].min(), box.tobytes(), keys, groups))
             yield pd.DataFrame(rows, columns=["cell", "block", "low", "high", "least", "box", "keys", "components"])
@@ -223,8 +250,8 @@ def block_pairs(members: DataFrame, most: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def allowed(a: pd.Series, b: pd.Series, least_a: pd.Series, least_b: pd.Series) -> pd.Series:
-        boxes = [np.frombuffer(b"".join(x), "<u2").reshape(-1, POINT) for x in (a, b)]
-        return pd.Series(np.minimum(*boxes).sum(axis=1, dtype=np.int64) >= needed(least_a.to_numpy(), least_b.to_numpy()))
+        common = np.array([np.minimum(*stacked([x, y])).sum() for x, y in zip(a, b, strict=True)], np.int64)
+        return pd.Series(common >= needed(least_a.to_numpy(), least_b.to_numpy()))
 
     one = blocks.select("cell", "block", "low", "high", "least", "box", F.pmod(F.xxhash64("block"), F.lit(LOTS)).cast("int").alias("lot"))
     other = blocks.select("cell", *(F.col(c).alias(f"{c}_2") for c in ("block", "low", "high", "least", "box")), F.explode(F.sequence(F.lit(0), F.lit(LOTS - 1))).alias("lot"))

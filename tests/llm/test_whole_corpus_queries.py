@@ -144,8 +144,11 @@ def test_notices_match_plain_loop(spark, rows, folder):
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    for job in (queries.resampling_job, queries.manifest_job, queries.licenses_job):
-        assert job(spark, str(tmp_path)).collect() == []
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    jobs = [job for name, job in vars(queries).items() if name.endswith("_job")]
+    assert len(jobs) == 12
+    for job in jobs:
+        assert job(spark, str(tmp_path)).collect() == [], job.__name__
 
 
 def test_crc32_of_spans():

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txvigil.llm.statistics import with_statistics
+from txvigil.llm.store import stored
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, least: float
     Repeated rows stay, and an empty table gives an empty result.  The driver
     sees one row for each combination of votes: at most 3 ** len(rules).
     """
-    voted = with_statistics(docs, *keep).withColumn("votes", F.array(*(r.vote().cast("int") for r in rules)))
+    counted = stored(with_statistics(docs, *keep), "document-counts")  # read twice
+    voted = counted.withColumn("votes", F.array(*(r.vote().cast("int") for r in rules)))
     seen = voted.groupBy("votes").count().collect()
     schema = "votes array<int>, p_good double"
     posterior = estimate_posteriors(np.array([r.votes for r in seen]), np.array([r["count"] for r in seen], float)) if seen else []

@@ -4,9 +4,10 @@ Documents with the same link value are neighbours.  Large groups of neighbours a
 few, so they are placed first, one after the other: whole if any shard has room,
 and otherwise over as few shards as possible.  Every other document starts with a
 random shard as its label.  In every round, groups look at the labels of their
-members and propose to gather in the shard where most are, if it has room; a group
-whose labels all name full shards takes a new one.  Each shard accepts proposals up
-to its room.  What no shard could take whole is dealt out last, in order, to fill
+members and propose to gather in the shard where most are, if it has room.  Each
+shard accepts proposals up to its room.  Then the documents that still wait take new
+labels: where a shard has become too full for the group, they take the label that
+most of their neighbours have in shards with room, or a new one if there is none.  What no shard could take whole is dealt out last, in order, to fill
 every shard exactly.
 """
 
@@ -57,6 +58,16 @@ def _accepted(wish: DataFrame, room: list[int]) -> DataFrame:
     return taken.where(F.col("_start") + F.col("_taken") <= F.get(F.array(*map(F.lit, room)), "shard")).select("_block", "shard", "_size")
 
 
+def _relabelled(waiting: DataFrame, room: list[int]) -> DataFrame:
+    """The labels of waiting groups after their members in shards that are too full
+    have followed most of their neighbours in other shards.  ``waiting`` has one row
+    for each group and label, so no group is held whole."""
+    fits = F.col("_size") <= F.get(F.array(*map(F.lit, room)), "shard")
+    most = waiting.groupBy("_block").agg(F.max(F.when(fits, F.struct("n", "shard"))).alias("_most"))
+    moved = waiting.join(most, "_block").withColumn("shard", F.when(fits, F.col("shard")).otherwise(F.coalesce("_most.shard", "shard")))
+    return moved.groupBy("_block", "_size", "shard").agg(F.sum("n").alias("n"))
+
+
 def balanced_shards(docs: DataFrame, link: str, order: list[str], shards: int = 40, rounds: int = 4) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each
     shard) to every row; row counts of two shards differ by one at most.
@@ -88,17 +99,18 @@ def balanced_shards(docs: DataFrame, link: str, order: list[str], shards: int =
     waiting = stored(marked.where("_block is not null").groupBy("_block", "_size", start.alias("shard")).agg(F.count(F.lit(1)).alias("n")), "shard-labels")
     settled = None
     for turn in range(rounds):
-        free = F.get(F.array(*map(F.lit, room)), "shard")
+        fits = F.col("_size") <= F.get(F.array(*map(F.lit, room)), "shard")
         tie = F.xxhash64("_block", "shard", F.lit(turn))
         ends = [sum(room[: s + 1]) for s in range(shards)]
         new = _position(ends, F.pmod(F.xxhash64("_block", F.lit(turn)), F.lit(max(1, ends[-1])))).cast("int")
-        best = waiting.groupBy("_block", "_size").agg(F.max(F.when(F.col("_size") <= free, F.struct("n", tie.alias("tie"), "shard"))).alias("w"))
-        accepted = stored(_accepted(best.select("_block", "_size", F.coalesce("w.shard", new).alias("shard")), room), "shard-moves")
+        best = waiting.groupBy("_block", "_size").agg(F.max(F.when(fits, F.struct("n", tie.alias("tie"), "shard"))).alias("w"))
+        wish = best.select("_block", "_size", F.coalesce("w.shard", new).alias("shard"))
+        accepted = stored(_accepted(wish, room), "shard-moves")
         for r in accepted.groupBy("shard").agg(F.sum("_size").alias("n")).collect():
             room[r.shard] -= r.n
         settled = accepted if settled is None else settled.unionByName(accepted)
         if turn + 1 < rounds:
-            waiting = stored(waiting.join(accepted.select("_block"), "_block", "left_anti"), "shard-labels")
+            waiting = stored(_relabelled(waiting.join(accepted.select("_block"), "_block", "left_anti"), room), "shard-labels")
     gathered = marked.where("_block is not null").join(settled.select("_block", "shard"), "_block", "left")
     placed = stored(gathered.unionByName(marked.where("_block is null"), allowMissingColumns=True), "shard-members")
     rest = placed.where("shard is null").withColumn("_near", F.coalesce("_block", F.xxhash64(*order)))

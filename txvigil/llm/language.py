@@ -25,6 +25,7 @@ from txvigil.llm.text import Texts
 UNKNOWN = "und"
 LENGTHS = (2, 3, 4)
 BITS = 15
+BATCH = 1 << 20  # bytes of text at a time; hashing needs about seventy times as much memory
 _LETTER = regex.compile(r"\p{L}")
 _FOLD = np.full(256, 32, np.uint8)  # small letters, wide characters, else a space
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -94,7 +95,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bucket counts of each text, and of some words in its middle: short
     texts must be recognised as well as long ones."""
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, BATCH):
         texts = Texts.of(batch.column("text"))
         parts = list(subwords(texts))
         at, buckets = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
@@ -187,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = T.StructType([*kept.schema.fields, *added])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH):
             names, score, accepted = model.predict(batch.column("text"))
             found = [pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=schema.names)

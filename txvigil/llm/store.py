@@ -51,6 +51,13 @@ def ranked(df: DataFrame, keys: list[str], order: list[str], name: str, together
     return rows.join(starts, [*keys, "_bucket"]).select(*df.columns, (F.col("_start") + F.col("_inside")).alias(name))
 
 
+def bound_batches(spark: SparkSession, size: str = "2m") -> None:
+    """From now on, hand rows to the session's Python workers in batches of about
+    ``size``.  By default a batch has up to 64 MB, and each worker and its executor
+    keep copies of it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that their ``text`` column holds about ``max_bytes``
     at most; one longer text makes a batch of its own."""

@@ -16,13 +16,14 @@ from txvigil.llm.near_duplicates import keep_one_of_each
 from txvigil.llm.packing import pack_documents
 from txvigil.llm.queries import tokenizer_path
 from txvigil.llm.repeats import remove_repeats
-from txvigil.llm.store import read_documents, stored
+from txvigil.llm.store import bound_batches, read_documents, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach."""
+    bound_batches(spark)
     found = identify_languages(docs, fit_languages(docs.select("text", "lang")))
     return found.where("lang_accepted").select(docs.columns)
 
@@ -37,21 +38,25 @@ def _with_kept_text(cleaned: DataFrame, columns: list[str]) -> DataFrame:
 
 def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that stand earlier."""
+    bound_batches(spark)
     return _with_kept_text(remove_repeated_lines(docs), docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
+    bound_batches(spark)
     return keep_one_of_each(docs)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long passages that an earlier one has too."""
+    bound_batches(spark)
     return _with_kept_text(remove_repeats(docs), docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2048."""
+    bound_batches(spark)
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from txvigil.jobs import core
+from txvigil.jobs import core, streams
 from txvigil.operators import registry as reg
 from txvigil.operators.parse import parse_metrics
 from txvigil.plans.monitor import DEFAULT_INSTITUTION
@@ -98,6 +98,18 @@ def test_late_records_count_once(spark):
     assert sorted(map(tuple, after.collect())) == [("t", 0, 0, 13), ("t", 0, 19, 70_001), ("t", 1, 4, 5), ("t", 2, 5, 5)]
 
 
+def test_health_windows_remember_few_ranges(spark, small, scratch):
+    streams.health_windows_stream_job(spark, small, scratch)
+    seen = spark.read.parquet(f"{scratch}/checkpoint/seen/batch_id=0")
+    assert seen.count() == seen.select("src_topic", "src_partition").distinct().count()
+
+
+def test_ranges_with_gaps_meet_at_the_edges_of_blocks(spark):
+    rows = [("t", 0, 65_530, 65_535), ("t", 0, 65_536, 65_540), ("t", 0, 65_542, 65_542), ("t", 0, 131_071, 131_071), ("t", 0, 131_073, 200_000)]
+    merged = merge_ranges(spark.createDataFrame(rows, RANGES))
+    assert sorted(map(tuple, merged.collect())) == [("t", 0, 65_530, 65_540), *rows[2:]]
+
+
 def test_odd_references_count_once_each(spark):
     feed = spark.createDataFrame([("t:0:5",), ("a:b:1:7",), ("free text",), ("t:0:" + "9" * 30,), (None,)], "source_ref string")
     found = {r.source_ref: (r.src_topic, r.src_partition, r.src_offset) for r in with_source_identity(feed).collect()}

@@ -109,8 +109,13 @@ def latest_status_upsert_job(spark: SparkSession, folder: str, root: str | None
 
 def health_windows_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Five-minute health windows per system maintained from the report stream."""
+    use_utc(spark)
+    check_rule(spark, SHIPPED_RULE)
     root = root or fresh_dir(spark, "health_windows")
-    st.health_windows(_report_stream(spark, folder), f"{root}/partials", f"{root}/checkpoint")
+    live = reg.live_registry(read_table(spark, folder, "system_registry"))
+    # Records without a report come along: without them, the offsets seen would have a gap for each.
+    records = mon.assess(stream_table(spark, folder, "metric_records"), live)
+    st.health_windows(records, f"{root}/partials", f"{root}/checkpoint")
     return st.read_health_windows(spark, f"{root}/partials")
 
 

@@ -48,6 +48,6 @@ class BatchState:
 
     def write(self, table: DataFrame, batch_id: int) -> DataFrame:
         path = batch_dir(self.root, batch_id)
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+        table.hint("rebalance").write.mode("overwrite").parquet(path)
         self.last.wrote(path)
         return self.spark.read.schema(self.schema).parquet(path)

@@ -26,24 +26,43 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     return runs.agg(F.min("src_offset").alias("first"), F.max("src_offset").alias("last")).select(*PARTITION, "first", "last")
 
 
-def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """Join ranges that touch or overlap."""
-    order = Window.partitionBy(*PARTITION).orderBy("first", "last")
+def by_block(ranges: DataFrame) -> DataFrame:
+    """``ranges`` cut at every ``BLOCK``, with the number of their ``_block``."""
+    blocks = F.sequence(F.floor(F.col("first") / BLOCK), F.floor(F.col("last") / BLOCK))
+    start = F.col("_block") * BLOCK
+    return ranges.withColumn("_block", F.explode(blocks)).select(
+        *PARTITION, "_block", F.greatest("first", start).alias("first"), F.least("last", start + (BLOCK - 1)).alias("last")
+    )
+
+
+def _joined(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ranges that touch or overlap and are equal in ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = ranges.withColumn("_new", (before.isNull() | (F.col("first") > before + 1)).cast("int"))
-    runs = starts.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(*PARTITION, "_run")
+    runs = starts.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(*keys, "_run")
     return runs.agg(F.min("first").alias("first"), F.max("last").alias("last")).select(*PARTITION, "first", "last")
 
 
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Join ranges that touch or overlap.
+
+    They are joined inside blocks first.  Only ranges at the edge of a block can go on
+    in the next one, so no task holds all ranges of a topic partition with many gaps.
+    """
+    inside = _joined(by_block(ranges), [*PARTITION, "_block"])
+    edge = (F.pmod("first", F.lit(BLOCK)) == 0) | (F.pmod("last", F.lit(BLOCK)) == BLOCK - 1)
+    return _joined(inside.where(edge), list(PARTITION)).unionByName(inside.where(~edge))
+
+
 def mark_repeated(records: DataFrame, seen: DataFrame, order: tuple[str, ...] = ()) -> DataFrame:
     """Add ``repeated``: whether the record's identity lies in a ``seen`` range or
     stands earlier in ``records``, in the order of the ``order`` columns."""
     block = F.floor(F.col("src_offset") / BLOCK)
     rows = records.withColumns({"_block": block, "_last": F.lit(None).cast("bigint")})
-    # Both sides are small: ranges are few, and only blocks of this batch are looked up.
-    blocks = rows.select(*PARTITION, "_block").distinct().withColumn("_from", F.col("_block") * BLOCK)
-    known = blocks.join(seen, list(PARTITION)).where((F.col("first") < F.col("_from") + BLOCK) & (F.col("last") >= F.col("_from")))
-    known = known.select(*PARTITION, "_block", F.greatest("first", "_from").alias("src_offset"), F.col("last").alias("_last"))
+    # Only blocks of this batch are looked up.
+    known = by_block(seen).join(rows.select(*PARTITION, "_block").distinct(), [*PARTITION, "_block"])
+    known = known.select(*PARTITION, "_block", F.col("first").alias("src_offset"), F.col("last").alias("_last"))
     within = Window.partitionBy(*PARTITION, "_block").orderBy("src_offset", F.col("_last").desc_nulls_last(), *order)
     reach = F.max("_last").over(within.rowsBetween(Window.unboundedPreceding, 0))
     again = F.lag("src_offset").over(within) == F.col("src_offset")

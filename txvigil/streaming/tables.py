@@ -68,14 +68,15 @@ def window_partials(reports: DataFrame) -> DataFrame:
     )
 
 
-def health_windows(reports: DataFrame, partials_root: str, checkpoint: str) -> None:
+def health_windows(records: DataFrame, partials_root: str, checkpoint: str) -> None:
     """Append each micro-batch's five-minute window sums (idempotent per
-    batch id); no report is dropped for lateness."""
+    batch id); no report is dropped for lateness.  Records without a report have a
+    null ``time``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         window_partials(batch.where("not repeated")).write.mode("overwrite").parquet(batch_dir(partials_root, batch_id))
 
-    run_once_each(reports, append, checkpoint)
+    run_once_each(records.select(*SOURCE_ID, "system_code", "time", "healthy_biz", "RR"), append, checkpoint)
 
 
 def read_health_windows(spark: SparkSession, partials_root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from txvigil.llm.packing import best_fit, pack_documents, pack_pieces
 from txvigil.llm.quality_rules import judge_quality
 from txvigil.llm.repeats import remove_repeats
 from txvigil.llm.sharding import balanced_shards
+from txvigil.llm.store import HashFilter
 from txvigil.llm.text import Texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,6 +77,17 @@ def test_near_duplicates_match_all_pairs(spark, texts, most):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(s), min(group[d])) for d, s in sets.items()}
 
 
+def test_few_hashes_are_little_to_fetch(spark, monkeypatch):
+    hashes = spark.range(5000).select(F.xxhash64("id").alias("hash"))
+    kind, fetched = type(hashes), []
+    rows = kind.toLocalIterator
+    monkeypatch.setattr(kind, "toLocalIterator", lambda df: (fetched.append(r) or r for r in rows(df)))
+    put_in = HashFilter(hashes, "hash")
+    assert 0 < len(fetched) <= 64
+    assert put_in(hashes.toPandas()["hash"].to_numpy().view(np.uint64)).all()
+    assert put_in(np.random.default_rng(1).integers(0, 2**64, 10_000, np.uint64)).mean() < 0.02
+
+
 def test_long_texts_of_one_template_are_told_apart():
     """Made-up texts that share 60 % of their words, and two near copies."""
     r = random.Random(9)

@@ -14,6 +14,11 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
+def _pairs(edges: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Several pairs of columns of each row, as rows of ``a`` and ``b``."""
+    return edges.select(F.inline(F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in pairs))))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest id) for every id in ``links``.
 
@@ -24,11 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, before = stored(links.where("a <> b").select("a", "b").distinct(), "links"), None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = _to_smallest(_pairs(edges, ("a", "b"), ("b", "a"))).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-        met = _to_smallest(down)
-        small = met.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(met.select("a", F.col("m").alias("b")))
+        small = _pairs(_to_smallest(down), ("b", "m"), ("a", "m"))
         edges = stored(small.where("a <> b").distinct(), "links")
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

@@ -320,7 +320,9 @@ def near_duplicate_groups(docs: DataFrame, most: int = MOST) -> DataFrame:
         crowded = grouped.join(F.broadcast(large.select("cell").join(mixed, "cell")), "cell")
         again = again.unionByName(block_pairs(crowded.join(points, "key"), most))
     more = verified(possible(again))
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "key")
+    if not more.isEmpty():
+        known = groups.select(F.col("key").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.unionByName(more)).withColumnRenamed("id", "key")
     whole = classes.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     heads = whole.groupBy("component").agg(F.min("head").alias("first"))
     found = described.select("_at", "_row", "size", "key").join(whole.join(heads, "component").select("key", "first"), "key", "left")

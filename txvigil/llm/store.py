@@ -88,12 +88,19 @@ class HashFilter:
 
     def __init__(self, hashes: DataFrame, column: str):
         place = F.col(column).bitwiseAND((1 << self.BITS) - 1)
-        pages = hashes.select(F.shiftright(place, 15).alias("page"), place.bitwiseAND((1 << 15) - 1).alias("bit"))
-        bits = np.zeros(1 << (self.BITS - 3), np.uint8)
-        for r in pages.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        rows = hashes.select(F.shiftright(place, 15).alias("page"), place.bitwiseAND((1 << 15) - 1).alias("bit"))
+        pages = rows.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).persist()
+        room = self.ROOM * (pages.agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0)
+        size = 1 << (self.BITS - 3)
+        while size > 1024 and 8 * size > 2 * room:
+            size //= 2
+        # Pages are laid over each other before they are fetched, so few hashes are little to fetch.
+        bits = np.zeros(max(size, 1 << 12), np.uint8)
+        folded = pages.groupBy(F.col("page").bitwiseAND((len(bits) >> 12) - 1).alias("page")).agg(F.bitmap_or_agg("bits").alias("bits"))
+        for r in folded.toLocalIterator():
             bits[r.page << 12 : (r.page + 1) << 12] = np.frombuffer(r.bits, np.uint8)
-        room = self.ROOM * int(np.bitwise_count(bits).sum())
-        while len(bits) > 1024 and 8 * len(bits) > 2 * room:
+        pages.unpersist()
+        while len(bits) > size:
             bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
         self.bits = bits
 
